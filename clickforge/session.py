@@ -24,6 +24,7 @@ DEFAULT_CONF = {
 def build_session(master: str = "local[*]", app_name: str = "clickforge",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with clickforge's defaults."""
+    _expose_package_to_workers()
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -33,20 +34,38 @@ def build_session(master: str = "local[*]", app_name: str = "clickforge",
     return builder.getOrCreate()
 
 
+def _expose_package_to_workers() -> None:
+    """Let local Python workers import this package (they inherit the driver's environment).
+
+    On a cluster the package is shipped with ``--py-files`` or installed on
+    the executors instead.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (as on a laptop or in tests) is ``fallback`` used, and then it is also
-    registered as the session's checkpoint directory.
+    Uses ``spark.checkpoint.dir`` from the session's configuration (or a
+    checkpoint directory already set on the context).  Only when neither is
+    set (as on a laptop or in tests) is ``fallback`` used, and it is then
+    registered as the context's checkpoint directory.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     if fallback is None:
         raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
+    sc.setCheckpointDir(fallback)
     return fallback
 
 
