@@ -88,8 +88,11 @@ def flatten_tracker_events(enriched: DataFrame) -> DataFrame:
     return enriched.filter(F.col("is_good")).select(*FLAT_COLUMNS)
 
 
-def format_bad_rows(enriched: DataFrame, as_of=None) -> DataFrame:
-    """One record per failed event or unreadable message with the whole body in base64."""
+def format_bad_rows(enriched: DataFrame, as_of=None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One record per failed event or unreadable message with the whole body in base64.
+
+    ``extra`` names columns to carry along (such as the run a load writes for).
+    """
     bad = enriched.filter(~F.col("is_good"))
     as_of_col = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
     return bad.select(
@@ -99,6 +102,7 @@ def format_bad_rows(enriched: DataFrame, as_of=None) -> DataFrame:
         error_structs(F.col("error_codes")).alias("errors"),
         as_of_col.alias("failure_tstamp"),
         "collector_tstamp",
+        *extra,
     )
 
 

@@ -63,8 +63,12 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if fallback is None and sc.master.startswith("local"):
+        # A local session has no cluster: its own scratch folder is the shared folder.
+        import tempfile
+        fallback = tempfile.mkdtemp(prefix="clickforge-")
     if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
+        raise ValueError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     sc.setCheckpointDir(fallback)
     return fallback
 
@@ -73,3 +77,16 @@ def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) ->
     """A fresh, unique folder under the checkpoint root for one run's output."""
     root = checkpoint_root(spark, fallback)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def broadcast_if_small(df, max_rows: int = 1_000_000):
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count is taken on the (small, derived) side only; beyond the bound the
+    join falls back to a shuffle join, where adaptive execution splits skewed
+    partitions.
+    """
+    from pyspark.sql import functions as F
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

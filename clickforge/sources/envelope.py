@@ -35,7 +35,7 @@ def read_event_stream(spark: SparkSession, path: str, fmt: str = "parquet",
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load(path)
+    return reader.load(stream_glob(path))
 
 
 def read_partition_range(messages: DataFrame, hub: str, partition: str, from_offset: int = -1) -> DataFrame:
@@ -54,3 +54,15 @@ def read_partition_range(messages: DataFrame, hub: str, partition: str, from_off
         raise ValueError("from_offset must be -1 (from the start) or a non-negative offset")
     return typed.select("namespace", "hub", "partition", "sequence_number", "offset",
                         "enqueued_time", "partition_key", "body")
+
+
+def stream_glob(path: str) -> str:
+    """A path the file stream source accepts.
+
+    The file source reads folders (or globs); a single local file is turned
+    into a glob matching exactly that file, by bracketing its last character.
+    """
+    import os
+    if "://" not in path and os.path.isfile(path):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
