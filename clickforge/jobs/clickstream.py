@@ -17,9 +17,25 @@ from clickforge.settings import DEFAULT_ETL_VERSION, run_clock
 from clickforge.sources.tables import Tables
 
 
+_REGISTRIES: dict[tuple, Registry] = {}
+
+
 def load_registry(spark: SparkSession, folder: str) -> Registry:
+    """The folder's resolved registry, resolved once per session and table version."""
+    import os
     t = Tables(spark, folder)
-    return Registry.load(t.schema_repositories, t.schema_documents)
+    stamp = tuple(_mtime(os, f"{folder}/{n}.parquet") for n in ("schema_repositories", "schema_documents"))
+    key = (id(spark), folder, stamp)
+    if key not in _REGISTRIES:
+        _REGISTRIES[key] = Registry.load(t.schema_repositories, t.schema_documents)
+    return _REGISTRIES[key]
+
+
+def _mtime(os, path: str):
+    try:
+        return os.stat(path).st_mtime_ns
+    except OSError:
+        return None
 
 
 def enriched_events(spark: SparkSession, folder: str, as_of=None, v_etl: str = DEFAULT_ETL_VERSION,

@@ -9,6 +9,8 @@ they agree row for row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,14 +80,30 @@ def enrich(raw: DataFrame, registry: Registry, as_of=None, v_etl: str = DEFAULT_
     ).withColumn("is_good", F.col("readable") & (F.size("error_codes") == 0))
 
 
+def counted(enriched: DataFrame) -> DataFrame:
+    """``enriched`` with observed counts of rows, good events and unreadable messages.
+
+    Besides reporting counts at no extra pass, the observation point keeps
+    Catalyst from pushing a good/bad filter below the projection that parses
+    bodies and documents, which would otherwise evaluate that parsing twice.
+    """
+    name = f"tracker_rows_{uuid.uuid4().hex[:12]}"
+    return enriched.observe(
+        name,
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("is_good").cast("long")).alias("good"),
+        F.sum((~F.col("readable")).cast("long")).alias("unreadable"),
+    )
+
+
 def good_events(enriched: DataFrame) -> DataFrame:
     """Good events with the flat columns and the document array (``_docs``) for shredding."""
-    return enriched.filter(F.col("is_good")).select(*FLAT_COLUMNS, "_docs", "fields", "enqueued_time")
+    return counted(enriched).filter(F.col("is_good")).select(*FLAT_COLUMNS, "_docs", "fields", "enqueued_time")
 
 
 def flatten_tracker_events(enriched: DataFrame) -> DataFrame:
     """One typed row per good event, in the canonical flat column order."""
-    return enriched.filter(F.col("is_good")).select(*FLAT_COLUMNS)
+    return counted(enriched).filter(F.col("is_good")).select(*FLAT_COLUMNS)
 
 
 def format_bad_rows(enriched: DataFrame, as_of=None, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -93,7 +111,7 @@ def format_bad_rows(enriched: DataFrame, as_of=None, extra: tuple[str, ...] = ()
 
     ``extra`` names columns to carry along (such as the run a load writes for).
     """
-    bad = enriched.filter(~F.col("is_good"))
+    bad = counted(enriched).filter(~F.col("is_good"))
     as_of_col = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
     return bad.select(
         *MESSAGE_KEY, "event_index", "offset",
