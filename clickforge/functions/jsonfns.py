@@ -67,4 +67,5 @@ def iglu_parts(uri: Column) -> dict[str, Column]:
 
 def self_describing(v: Column) -> Column:
     """True when ``v`` is an object with a string ``schema`` and a present ``data``."""
-    return is_object(v) & is_string(vget(v, "$.schema")) & vget(v, "$.data").isNotNull()
+    # a string at $.schema implies v is an object
+    return is_string(vget(v, "$.schema")) & vget(v, "$.data").isNotNull()

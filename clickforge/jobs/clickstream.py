@@ -38,13 +38,29 @@ def _mtime(os, path: str):
         return None
 
 
+_PLANS: dict[tuple, DataFrame] = {}
+
+
 def enriched_events(spark: SparkSession, folder: str, as_of=None, v_etl: str = DEFAULT_ETL_VERSION,
                     messages: DataFrame | None = None, registry: Registry | None = None) -> DataFrame:
-    """The shared transform over the folder's tracker messages (or ``messages``)."""
+    """The shared transform over the folder's tracker messages (or ``messages``).
+
+    The plan over a folder's own tables is built once per session, clock and
+    table version and then reused (a DataFrame is an immutable plan, not data).
+    """
+    import os
     t = Tables(spark, folder)
+    clock = run_clock(spark, as_of)
+    if messages is None and registry is None:
+        stamp = tuple(_mtime(os, f"{folder}/{n}.parquet")
+                      for n in ("tracker_messages", "schema_repositories", "schema_documents"))
+        key = (id(spark), folder, clock, v_etl, stamp)
+        if key not in _PLANS:
+            _PLANS[key] = pipeline.enrich(t.tracker_messages, load_registry(spark, folder), as_of=clock, v_etl=v_etl)
+        return _PLANS[key]
     reg = registry or load_registry(spark, folder)
     src = messages if messages is not None else t.tracker_messages
-    return pipeline.enrich(src, reg, as_of=run_clock(spark, as_of), v_etl=v_etl)
+    return pipeline.enrich(src, reg, as_of=clock, v_etl=v_etl)
 
 
 def normalize_envelope(spark: SparkSession, folder: str) -> DataFrame:

@@ -195,8 +195,8 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("last_known_status") == "success") & F.col("start_run_timestamp").isNotNull()
         & F.col("end_run_timestamp").isNotNull())
     conns = audit.single_connection(t.load_config, t.conn_config).filter(F.col("n_connections") == 1)
-    runs = runs.join(conns.select("config_id", "environment_name", "event_namespace", "event_hub"),
-                     ["config_id", "environment_name"], "inner")
+    # the connection is the config's own (through its environment), whatever environment the run was under
+    runs = runs.join(conns.select("config_id", "event_namespace", "event_hub"), "config_id", "inner")
     day = lambda c: F.to_date(F.to_utc_timestamp(F.col(c), F.current_timezone()))
     run_days = runs.select(*RUN_COLS, "event_namespace", "event_hub", "start_run_timestamp", "end_run_timestamp",
                            F.explode(F.sequence(day("start_run_timestamp"), day("end_run_timestamp"))).alias("day"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickforge.functions.jsonfns import is_object, is_string, vget
+from clickforge.functions.jsonfns import is_string, vget
 from clickforge.functions.timefns import truncate_seconds
 from clickforge.operators.envelope import MESSAGE_KEY, distinct_messages, integer_text, utf8_text
 
@@ -42,9 +42,9 @@ def parse_payload(raw: DataFrame) -> DataFrame:
         F.col("_data"),
         lambda m: m.isNotNull() & F.forall(F.map_values(m), lambda x: is_string(x)),
     )
+    # a string at $.schema implies the body is an object, without typing the whole body
     readable = (
         F.col("_v").isNotNull()
-        & is_object(F.col("_v"))
         & is_string(vget(F.col("_v"), "$.schema"))
         & F.col("_data").isNotNull()
         & F.coalesce(all_strings, F.lit(False))

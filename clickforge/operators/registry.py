@@ -83,12 +83,15 @@ class Registry:
             return "false"
         return f"coalesce({uri} IN (" + ", ".join(sql_str(u) for u in sorted(self.schemas)) + "), false)"
 
-    def valid_sql(self, uri: str, data: str) -> str:
-        """SQL: does ``data`` satisfy the schema ``uri`` resolves to (false when unknown)?"""
+    def valid_sql(self, uri: str, data: str, data_type: str | None = None) -> str:
+        """SQL: does ``data`` satisfy the schema ``uri`` resolves to (false when unknown)?
+
+        ``data_type`` may name an already computed ``schema_of_variant(data)``.
+        """
         if not self.schemas:
             return "false"
         branches = " ".join(
-            f"WHEN {sql_str(u)} THEN {compile_sql(self.schemas[u], data)}" for u in sorted(self.schemas))
+            f"WHEN {sql_str(u)} THEN {compile_sql(self.schemas[u], data, data_type)}" for u in sorted(self.schemas))
         return f"coalesce(CASE {uri} {branches} ELSE false END, false)"
 
     def known(self, uri: Column) -> Column:

@@ -95,14 +95,18 @@ def enum_sql(values: list, x: str, t: str) -> str:
     return _or(conds)
 
 
-def compile_sql(schema: dict, x: str) -> str:
-    """SQL boolean: does variant expression ``x`` satisfy ``schema``?  Never null."""
+def compile_sql(schema: dict, x: str, t: str | None = None) -> str:
+    """SQL boolean: does variant expression ``x`` satisfy ``schema``?  Never null.
+
+    ``t`` may name an expression already holding ``schema_of_variant(x)``, so
+    a document is typed once however many rules test its type.
+    """
     if not isinstance(schema, dict):
         raise UnsupportedRule("a schema must be a JSON object")
     unknown = set(schema) - SUPPORTED - ANNOTATIONS
     if unknown:
         raise UnsupportedRule(f"unsupported keywords {sorted(unknown)}")
-    t = vtype_sql(x)
+    t = t or vtype_sql(x)
     is_str = f"({t} = 'STRING')"
     is_obj = f"startswith({t}, 'OBJECT<')"
     is_arr = f"startswith({t}, 'ARRAY<')"

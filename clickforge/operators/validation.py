@@ -80,8 +80,8 @@ def _vstring(v: str, path: str) -> str:
 
 
 def _self_describing(v: str) -> str:
-    return (f"(startswith(schema_of_variant({v}), 'OBJECT<') AND "
-            f"schema_of_variant(try_variant_get({v}, '$.schema')) = 'STRING' AND "
+    # a string at $.schema implies v is an object, so the whole document is never typed
+    return (f"(schema_of_variant(try_variant_get({v}, '$.schema')) = 'STRING' AND "
             f"try_variant_get({v}, '$.data') IS NOT NULL)")
 
 
@@ -99,8 +99,10 @@ def registry_codes_sql(registry: Registry, payload_schema: str = "payload_schema
         ("contexts", f"({f_raw('co')} IS NOT NULL AND NOT coalesce({contexts_ok}, false))"),
         ("custom_event", f"({f_raw('e')} = 'ue' AND NOT coalesce({custom_ok}, false))"),
         ("schema_unknown", f"exists({docs}, d -> NOT {registry.known_sql('d.uri')})"),
-        ("schema_invalid", f"exists({docs}, d -> {registry.known_sql('d.uri')} AND NOT "
-                           f"{registry.valid_sql('d.uri', 'd.data')})"),
+        # each document's top-level type is computed once and shared by all its rules
+        ("schema_invalid", f"exists(transform(filter({docs}, d -> {registry.known_sql('d.uri')}), "
+                           f"d -> named_struct('uri', d.uri, 'data', d.data, 't', schema_of_variant(d.data))), "
+                           f"d -> NOT {registry.valid_sql('d.uri', 'd.data', 'd.t')})"),
     ])
 
 
