@@ -198,11 +198,16 @@ def page_flow_report(good: DataFrame, partitions: int | None = None) -> DataFram
     Screen views are range-partitioned and sorted on the full order key, so
     a single session larger than a task is split across tasks; pairs that
     straddle two partitions are stitched from each partition's first and last
-    row (two rows per partition).
+    row (two rows per partition).  The screen-view projection is checkpointed
+    first, so sampling for the range bounds does not rerun the transform.
     """
     sv = with_session(good).select(
         *FLOW_ORDER, vstring(screen_view_doc(), "$.name").alias("screen"))
     sv = sv.filter(F.col("session_id").isNotNull() & F.col("screen").isNotNull())
+    # Range partitioning samples its input before shuffling it; materialising the
+    # small screen-view projection once keeps the transform from running twice.
+    checkpoint_root(good.sparkSession)
+    sv = sv.checkpoint()
     n = partitions or int(good.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = sv.repartitionByRange(n, *FLOW_ORDER).sortWithinPartitions(*FLOW_ORDER)
     tagged = ordered.select("session_id", "screen", F.spark_partition_id().alias("_part"))
