@@ -155,3 +155,10 @@ def read_partition_range(spark: SparkSession, folder: str, hub: str = "wallet-ap
     from clickforge.sources.envelope import read_partition_range as read_range
     return read_range(Tables(spark, folder).tracker_messages, hub, partition, from_offset)
 
+
+
+def registry_rule_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry documents with their choice and whether their rules compile."""
+    from clickforge.operators.registry import registry_rule_report as report
+    t = Tables(spark, folder)
+    return report(spark, t.schema_repositories, t.schema_documents)

@@ -124,3 +124,8 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How far each stream's last committed offsets trail the newest messages."""
     parts = partition_summary(Tables(spark, folder).tracker_messages)
     return progress.consumer_lag(record_stream_progress(spark, folder), parts)
+
+
+def stream_status_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches of each recorded stream run that no progress poll saw."""
+    return progress.stream_status_gaps(record_stream_progress(spark, folder))

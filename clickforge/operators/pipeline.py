@@ -45,6 +45,12 @@ BAD_ROW_COLUMNS = [
 ]
 
 
+def stamp_etl(as_of=None, v_etl: str = DEFAULT_ETL_VERSION) -> list:
+    """Collector name, pipeline version and processing time columns (the clock is a parameter)."""
+    as_of_col = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+    return [F.lit(COLLECTOR_NAME).alias("v_collector"), F.lit(v_etl).alias("v_etl"), as_of_col.alias("etl_tstamp")]
+
+
 def enrich(raw: DataFrame, registry: Registry, as_of=None, v_etl: str = DEFAULT_ETL_VERSION) -> DataFrame:
     """All per-event columns: envelope, mapped fields, kind, times, documents and error codes.
 
@@ -65,15 +71,12 @@ def enrich(raw: DataFrame, registry: Registry, as_of=None, v_etl: str = DEFAULT_
         F.col("readable"),
         F.array_sort(F.array_distinct(F.concat(typed, checked))),
     ).otherwise(F.array(F.lit("body_unreadable")))
-    as_of_col = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
     return staged.select(
         *base, "_docs",
         *mapped_columns(),
         *classify_columns(F.col("_kind"), F.col("_ue_uri")),
         *timestamp_columns(F.col("collector_tstamp")),
-        F.lit(COLLECTOR_NAME).alias("v_collector"),
-        F.lit(v_etl).alias("v_etl"),
-        as_of_col.alias("etl_tstamp"),
+        *stamp_etl(as_of, v_etl),
         typed.alias("typed_codes"),
         checked.alias("registry_codes"),
         all_codes.alias("error_codes"),

@@ -107,3 +107,33 @@ def resolve_schemas(keys_in_use: DataFrame, repositories: DataFrame, documents:
     return out.select(
         *SCHEMA_KEY, "repository", "priority", "schema_json",
         F.coalesce(F.col("n_candidates"), F.lit(0)).cast("int").alias("n_candidates"))
+
+
+def registry_rule_report(spark, repositories: DataFrame, documents: DataFrame,
+                         max_documents: int = MAX_REGISTRY_SCHEMAS) -> DataFrame:
+    """Every registry document: whether it is chosen for its key, and whether its rules compile.
+
+    A document whose rules use an unsupported keyword would stop a stream at
+    start; this lists them beforehand.  The registry is configuration, so its
+    documents are checked on the driver with the same compiler the stream uses.
+    """
+    from clickforge.operators.rules import UnsupportedRule
+    ranked = ranked_candidates(repositories, documents)
+    docs = documents.select("repository", *SCHEMA_KEY, "schema_json").dropDuplicates(SCHEMA_KEY + ["repository"])
+    rows = docs.limit(max_documents + 1).collect()
+    if len(rows) > max_documents:
+        raise ValueError(f"registry holds more than {max_documents} documents")
+    checked = []
+    for r in rows:
+        try:
+            check_schema_supported(r["schema_json"])
+            problem = None
+        except (UnsupportedRule, ValueError) as err:
+            problem = str(err)
+        checked.append((r["repository"], r["vendor"], r["name"], r["format"], r["version"], problem is None, problem))
+    report = spark.createDataFrame(checked, "repository string, vendor string, name string, format string, "
+                                            "version string, compiles boolean, problem string")
+    chosen = ranked.select("repository", *SCHEMA_KEY, (F.col("rank") == 1).alias("chosen"))
+    out = report.join(chosen, ["repository", *SCHEMA_KEY], "left")
+    return out.select("repository", *SCHEMA_KEY, F.coalesce("chosen", F.lit(False)).alias("chosen"),
+                      F.col("chosen").isNotNull().alias("repository_listed"), "compiles", "problem")

@@ -124,8 +124,16 @@ def shred_column(kind: str, vendor: str, name: str, model: int, stype: str) -> C
 
 
 def shred_contexts(good: DataFrame, registry: Registry) -> DataFrame:
-    """Add one typed column per context schema and per custom-event schema of the registry."""
-    cols = [shred_column(kind, v, n, m, t).alias(col) for kind, col, v, n, m, t in shred_targets(registry)]
+    """Add one array column per context schema of the registry (``contexts_<vendor>_<name>_<model>``)."""
+    cols = [shred_column(kind, v, n, m, t).alias(col)
+            for kind, col, v, n, m, t in shred_targets(registry) if kind == "context"]
+    return good.select("*", *cols)
+
+
+def shred_custom_event(good: DataFrame, registry: Registry) -> DataFrame:
+    """Add one struct column per custom-event schema of the registry (``unstruct_event_<vendor>_<name>_<model>``)."""
+    cols = [shred_column(kind, v, n, m, t).alias(col)
+            for kind, col, v, n, m, t in shred_targets(registry) if kind == "unstruct"]
     return good.select("*", *cols)
 
 

@@ -94,6 +94,22 @@ def consumer_lag(status: DataFrame, partitions: DataFrame) -> DataFrame:
                       (F.col("latest") - F.col("committed")).alias("lag"))
 
 
+def stream_status_gaps(status: DataFrame) -> DataFrame:
+    """Batches of each stream run that no status row covers, between its first and last recorded batch.
+
+    Polling every minute misses batches that finish faster; the gaps show how
+    much of a run's history the status table lacks.
+    """
+    runs = status.groupBy("query_id", "run_id").agg(
+        F.first("query_name").alias("query_name"), F.min("batch_id").alias("_lo"), F.max("batch_id").alias("_hi"),
+        F.count(F.lit(1)).alias("n_recorded"))
+    expected = runs.select("query_id", "run_id", "query_name", "n_recorded",
+                           F.explode(F.sequence("_lo", "_hi")).alias("batch_id"))
+    seen = status.select("query_id", "run_id", "batch_id")
+    missing = expected.join(seen, ["query_id", "run_id", "batch_id"], "left_anti")
+    return missing.select("query_id", "run_id", "query_name", "batch_id")
+
+
 class ProgressRecorder(StreamingQueryListener):
     """Keeps the JSON of every completed batch's progress, to be written with ``flush``."""
 
