@@ -2,19 +2,21 @@
 
 Jobs that open or close runs append to a run ledger.  The folder's
 ``run_ledger`` table is treated as read-only history; new versions go to a
-ledger folder (``ledger_path``, by default a fresh folder under the
-cluster's checkpoint root) and reads see both.
+ledger folder (``ledger_path``) and reads see both.  Read-only reports over
+the ledger read the table itself.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickforge.functions.timefns import parse_instant, today_midnight
 from clickforge.plans import audit
 from clickforge.plans.ledger import RunLedger, latest_state
-from clickforge.session import scratch_path
+from clickforge.session import checkpoint_root
 from clickforge.settings import STUCK_RUN_HOURS, business_tz, run_clock
 from clickforge.sources.tables import Tables
 
@@ -27,9 +29,22 @@ ADHOC_END = "2025-06-12T00:00:00+08:00"
 ADHOC_TARGET = "lake_events.backfill_test"
 
 
-def open_ledger(spark: SparkSession, folder: str, ledger_path: str | None = None) -> RunLedger:
-    path = ledger_path or scratch_path(spark, "run-ledger")
-    return RunLedger(spark, Tables(spark, folder).run_ledger, path)
+def open_ledger(spark: SparkSession, folder: str, ledger_path: str | None = None,
+                job: str = "runs") -> RunLedger:
+    """The folder's ledger: its ``run_ledger`` table plus the versions a job has appended.
+
+    Production jobs pass the shared ``ledger_path``.  Without one, appended
+    versions live under the checkpoint root in a folder kept for this Spark
+    application, job and source folder: repeated calls of a job in one
+    application build on each other (a second planning call sees the first's
+    run), while a new application starts again from the table.
+    """
+    import hashlib
+    if ledger_path is None:
+        digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+        app = spark.sparkContext.applicationId
+        ledger_path = os.path.join(checkpoint_root(spark), "run-ledgers", app, f"{job}-{digest}")
+    return RunLedger(spark, Tables(spark, folder).run_ledger, ledger_path)
 
 
 def count_group_configs(spark: SparkSession, folder: str, group_id: int | None = None,
@@ -114,7 +129,7 @@ def config_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 def start_run(spark: SparkSession, folder: str, ledger_path: str | None = None) -> DataFrame:
     """Open the next run of each group by appending it to the ledger as 'running'."""
     t = Tables(spark, folder)
-    ledger = open_ledger(spark, folder, ledger_path)
+    ledger = open_ledger(spark, folder, ledger_path, "start_run")
     as_of = run_clock(spark)
     history = ledger.frame()
     chosen = audit.next_load(t.load_config, history, today_midnight(as_of, business_tz(spark))).filter(
@@ -127,7 +142,7 @@ def start_run(spark: SparkSession, folder: str, ledger_path: str | None = None)
 def finish_run(spark: SparkSession, folder: str, ledger_path: str | None = None, status: str = "failed",
                records: int = 0) -> DataFrame:
     """Close every run whose latest state is 'running' with ``status`` and ``records``."""
-    ledger = open_ledger(spark, folder, ledger_path)
+    ledger = open_ledger(spark, folder, ledger_path, "finish_run")
     open_runs = ledger.latest().filter(F.col("last_known_status") == "running")
     return ledger.append(audit.close_runs(open_runs, status, run_clock(spark), records))
 
@@ -143,7 +158,7 @@ def plan_scheduled_load(spark: SparkSession, folder: str, ledger_path: str | Non
     without a connection is an error for that pair, which then gives no row.
     """
     t = Tables(spark, folder)
-    ledger = open_ledger(spark, folder, ledger_path)
+    ledger = open_ledger(spark, folder, ledger_path, "plan_scheduled_load")
     as_of, tz = run_clock(spark), business_tz(spark)
     history = ledger.frame()
     choice = audit.next_load(t.load_config, history, today_midnight(as_of, tz))
@@ -175,7 +190,7 @@ def plan_adhoc_load(spark: SparkSession, folder: str, start=ADHOC_START, end=ADH
                     target: str = ADHOC_TARGET, ledger_path: str | None = None) -> DataFrame:
     """Ad-hoc answer for every request: code, and a planned run over the requested window and target."""
     t = Tables(spark, folder)
-    ledger = open_ledger(spark, folder, ledger_path)
+    ledger = open_ledger(spark, folder, ledger_path, "plan_adhoc_load")
     as_of, tz = run_clock(spark), business_tz(spark)
     history = ledger.frame()
     found = audit.find_adhoc_config(t.load_config, t.conn_config, adhoc_requests(spark, folder))

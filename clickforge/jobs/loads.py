@@ -131,7 +131,7 @@ def daily_batch_load(spark: SparkSession, folder: str, out_root: str | None = No
     t = Tables(spark, folder)
     as_of, tz = run_clock(spark), business_tz(spark)
     out_root = out_root or scratch_path(spark, "daily-load")
-    ledger = open_ledger(spark, folder, ledger_path)
+    ledger = open_ledger(spark, folder, ledger_path, "daily_batch_load")
     if group_id is not None or env is not None:
         audit.count_group_configs(t.load_config, group_id, env)
     history = ledger.frame()
@@ -169,7 +169,7 @@ def backfill_hub_range(spark: SparkSession, folder: str, env: str = BACKFILL_REQ
     found = audit.find_adhoc_config(t.load_config, t.conn_config, request).collect()[0]
     if found["code"] != "0":
         raise audit.UnknownConfig(f"{found['message']}: {env}/{namespace}/{hub}")
-    ledger = open_ledger(spark, folder, ledger_path)
+    ledger = open_ledger(spark, folder, ledger_path, "backfill_hub_range")
     planned = audit.plan_runs(t.load_config, ledger.frame(), as_of, start_ts, end_ts, target, tz).filter(
         (F.col("config_id") == found["config_id"]) & (F.col("environment_name") == env))
     opened = ledger.append(planned)

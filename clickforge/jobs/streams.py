@@ -51,7 +51,7 @@ def audited_stream_run(spark: SparkSession, folder: str, out_root: str | None =
     t = Tables(spark, folder)
     as_of = run_clock(spark)
     out_root = out_root or scratch_path(spark, "stream-runs")
-    ledger = open_ledger(spark, folder, ledger_path)
+    ledger = open_ledger(spark, folder, ledger_path, "audited_stream_run")
     conns = audit.single_connection(t.load_config, t.conn_config).filter(F.col("n_connections") == 1)
     streams = t.load_config.filter((F.col("run_mode") == "stream") & (F.col("active_flag") == "y")).select(
         F.col("config_id").cast("bigint"), "environment_name", "target_table_name")
@@ -59,9 +59,11 @@ def audited_stream_run(spark: SparkSession, folder: str, out_root: str | None =
         streams = streams.filter(F.col("config_id") == config_id)
     eligible = streams.join(conns, ["config_id", "environment_name"], "inner").limit(10_000).collect()
     registry = load_registry(spark, folder)
-    closed = []
+    history = ledger.frame()
+    started = []
+    # every config's stream runs at the same time, each with its own checkpoint and output
     for cfg in eligible:
-        planned = audit.plan_runs(t.load_config, ledger.frame(), as_of).filter(
+        planned = audit.plan_runs(t.load_config, history, as_of).filter(
             (F.col("config_id") == cfg["config_id"]) & (F.col("environment_name") == cfg["environment_name"]))
         opened = ledger.append(planned)
         root = f"{out_root}/config_id={cfg['config_id']}"
@@ -69,6 +71,9 @@ def audited_stream_run(spark: SparkSession, folder: str, out_root: str | None =
         q = ingest.ingest_tracker_stream(
             spark, table_path(folder, "tracker_messages"), registry, root, checkpoint, as_of=as_of,
             hub_filter=(cfg["event_namespace"], cfg["event_hub"]), query_name=f"ingest_cfg{cfg['config_id']}")
+        started.append((opened, root, checkpoint, q))
+    closed = []
+    for opened, root, checkpoint, q in started:
         q.awaitTermination()
         qid = ingest.query_id(spark, checkpoint)
         loads = [f"{qid}-{b}" for b in ingest.batch_ids(q)]

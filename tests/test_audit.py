@@ -170,3 +170,12 @@ def test_integrity_codes(spark, tables):
     assert problems[5] == ["bad_layout", "many_connections"]
     assert problems[6] == ["no_connection", "no_layout", "no_target"]
     assert problems[7] == ["env_spelling", "flag_null", "frequency_spelling", "no_target"]
+
+
+def test_second_planning_call_gets_next_run_id(spark, small):
+    from clickforge.jobs.audit import plan_scheduled_load
+    first = {r["group_id"]: r for r in plan_scheduled_load(spark, small).collect() if r["code"] == "0"}
+    second = {r["group_id"]: r for r in plan_scheduled_load(spark, small).collect() if r["code"] == "0"}
+    assert first and set(first) == set(second)
+    for g, r in first.items():
+        assert second[g]["config_id"] == r["config_id"] and second[g]["run_id"] == r["run_id"] + 1
