@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickforge.jobs.audit import open_ledger
-from clickforge.jobs.clickstream import load_registry
+from clickforge.jobs.clickstream import enriched_events, load_registry
 from clickforge.operators import pipeline
 from clickforge.plans import audit
 from clickforge.plans.ledger import LEDGER_COLUMNS, conform
@@ -30,16 +30,10 @@ def ingest_tracker_stream(spark: SparkSession, folder: str, out_root: str | None
     q = ingest.ingest_tracker_stream(spark, table_path(folder, "tracker_messages"), load_registry(spark, folder),
                                      out_root, checkpoint, as_of=run_clock(spark))
     q.awaitTermination()
-    schema = pipeline.flatten_tracker_events(spark.createDataFrame([], _envelope_schema())
-                                             .transform(lambda d: pipeline.enrich(d, load_registry(spark, folder)))).schema
+    schema = pipeline.flatten_tracker_events(enriched_events(spark, folder)).schema
     return ingest.read_events(spark, out_root, schema).select(*pipeline.FLAT_COLUMNS)
 
 
-def _envelope_schema():
-    from clickforge.sources.envelope import ENVELOPE_SCHEMA
-    return ENVELOPE_SCHEMA
-
-
 def audited_stream_run(spark: SparkSession, folder: str, out_root: str | None = None,
                        ledger_path: str | None = None, config_id: int | None = None) -> DataFrame:
     """Run each active stream config with exactly one connection under the ledger.
