@@ -158,3 +158,36 @@ def test_session_summary_and_identity(good, rows):
     ids = {r["user_id"]: r for r in rep.user_identity_map(good).collect()}
     per_user = collections.Counter(r["user_id"] for r in rows if r["user_id"] is not None)
     assert {k: v["n_events"] for k, v in ids.items()} == dict(per_user)
+
+
+def test_referrers_internal_search_and_unknown(spark, small):
+    refs = spark.createDataFrame([
+        ("search", "Seekr", "WWW.Seekr.example", ["q", "query"]), ("search", "Seekr", "www.seekr.example", ["q"]),
+        ("social", "Chat", "chat.example", None)], "medium string, source string, host string, query_params array<string>")
+    urls = {1: "https://www.seekr.example/s?x=1&query=%E9%8C%A2+bag", 2: "https://m.wallet-portal.example/a",
+            3: "https://elsewhere.example/", 4: "not a url", 5: "https://chat.example/?q=ignored"}
+    events = [m.se_event(eid=f"6e1c2a5e-1f4b-4c0a-9a51-{i:012d}", e="pv", url="https://www.wallet-portal.example/",
+                         refr=u, se_ca="", se_ac="") for i, u in urls.items()]
+    good = pipeline.good_events(pipeline.enrich(m.frame(spark, [m.row(1, m.body(events))]), load_registry(spark, small)))
+    got = {r["event_index"]: r for r in rep.classify_referrers(good, refs, ["wallet-portal.example"]).collect()}
+    assert (got[0]["refr_medium"], got[0]["refr_source"], got[0]["refr_term"]) == ("search", "Seekr", "錢 bag")
+    assert (got[1]["refr_medium"], got[1]["refr_source"], got[1]["refr_term"]) == ("internal", None, None)
+    assert (got[2]["refr_medium"], got[2]["refr_source"]) == ("unknown", None)
+    assert (got[3]["refr_medium"], got[3]["refr_urlhost"]) == ("unknown", None)
+    assert (got[4]["refr_medium"], got[4]["refr_term"]) == ("social", None)
+    assert got[0]["refr_urlport"] == 443 and got[0]["refr_urlpath"] == "/s"
+
+
+def test_canonical_row_order_and_types(spark, small):
+    from clickforge.operators.shred import CANONICAL_COLUMNS, project_canonical
+    registry = load_registry(spark, small)
+    good = pipeline.good_events(enriched_events(spark, small))
+    out = project_canonical(good, registry)
+    names = out.columns
+    assert names[5:5 + len(CANONICAL_COLUMNS)] == CANONICAL_COLUMNS and len(CANONICAL_COLUMNS) == 128
+    types = dict(out.dtypes)
+    assert (types["derived_tstamp"], types["dvce_screenwidth"], types["br_cookies"], types["tr_total"]) == (
+        "timestamp", "int", "boolean", "decimal(18,2)")
+    assert any(c.startswith("contexts_com_snowplowanalytics_snowplow_client_session_1") for c in names)
+    row = out.filter("event = 'struct'").first()
+    assert row["contexts_com_snowplowanalytics_snowplow_client_session_1"]
