@@ -151,17 +151,23 @@ def _with_connection(planned: DataFrame, conns: DataFrame) -> DataFrame:
     return planned.join(conns, ["config_id", "environment_name"], "inner")
 
 
-def plan_scheduled_load(spark: SparkSession, folder: str, ledger_path: str | None = None) -> DataFrame:
-    """Scheduler answer for every (group, environment): code, next run and its connection.
+def plan_scheduled_load(spark: SparkSession, folder: str, ledger_path: str | None = None,
+                        group_id: int | None = None, env: str | None = None) -> DataFrame:
+    """Scheduler answer for every (group, environment), or for one: code, next run and its connection.
 
     The planned runs are appended to the ledger as 'running'.  A chosen config
     without a connection is an error for that pair, which then gives no row.
+    Naming a group and environment without configs raises ParameterError.
     """
     t = Tables(spark, folder)
+    if group_id is not None or env is not None:
+        audit.count_group_configs(t.load_config, group_id, env)
     ledger = open_ledger(spark, folder, ledger_path, "plan_scheduled_load")
     as_of, tz = run_clock(spark), business_tz(spark)
     history = ledger.frame()
     choice = audit.next_load(t.load_config, history, today_midnight(as_of, tz))
+    if group_id is not None:
+        choice = choice.filter((F.col("group_id") == group_id) & (F.col("environment_name") == env))
     conns = audit.single_connection(t.load_config, t.conn_config).drop("n_connections", "kv_scope", "secret_url")
     planned = audit.plan_runs(t.load_config, history, as_of, tz=tz)
     chosen = choice.filter(F.col("code") == "0").select("config_id", "environment_name")

@@ -16,19 +16,19 @@ from clickforge.operators import pipeline
 from clickforge.plans import audit
 from clickforge.plans.ledger import LEDGER_COLUMNS, conform
 from clickforge.reports.events import partition_summary
-from clickforge.session import scratch_path
+from clickforge.session import checkpoint_root, scratch_path
 from clickforge.settings import run_clock
 from clickforge.sources.tables import Tables, table_path
 from clickforge.streaming import ingest, monitor, progress
 
 
 def ingest_tracker_stream(spark: SparkSession, folder: str, out_root: str | None = None,
-                          checkpoint: str | None = None) -> DataFrame:
+                          checkpoint: str | None = None, target_table: str = "lake_events.tracker_events") -> DataFrame:
     """Stream the tracker table through the transform into both sinks; returns the good events written."""
     out_root = out_root or scratch_path(spark, "stream-out")
     checkpoint = checkpoint or f"{out_root}/_checkpoint"
     q = ingest.ingest_tracker_stream(spark, table_path(folder, "tracker_messages"), load_registry(spark, folder),
-                                     out_root, checkpoint, as_of=run_clock(spark))
+                                     out_root, checkpoint, as_of=run_clock(spark), target_table=target_table)
     q.awaitTermination()
     schema = pipeline.flatten_tracker_events(enriched_events(spark, folder)).schema
     return ingest.read_events(spark, out_root, schema).select(*pipeline.FLAT_COLUMNS)
@@ -109,22 +109,38 @@ def live_event_rate(spark: SparkSession, folder: str, out_root: str | None = Non
     return monitor.live_event_rate_view(spark, out_root)
 
 
-def record_stream_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Polled progress turned into one status row per query run and batch."""
+def stream_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Polled progress as one status row per query run and batch (no side effects)."""
     return progress.record_stream_progress(Tables(spark, folder).progress_samples)
 
 
+def record_stream_progress(spark: SparkSession, folder: str, status_table: str | None = None) -> DataFrame:
+    """Polled progress turned into one status row per query run and batch.
+
+    Batches not yet in the status table are appended to it (by default a
+    folder kept for this application under the checkpoint root).
+    """
+    import hashlib
+    import os
+    status = stream_status(spark, folder)
+    if status_table is None:
+        digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+        status_table = os.path.join(checkpoint_root(spark), "stream-status", spark.sparkContext.applicationId, digest)
+    progress.append_status(status, status_table)
+    return status
+
+
 def stream_throughput_report(spark: SparkSession, folder: str) -> DataFrame:
     """Stream throughput per query and hour."""
-    return progress.stream_throughput_report(record_stream_progress(spark, folder))
+    return progress.stream_throughput_report(stream_status(spark, folder))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How far each stream's last committed offsets trail the newest messages."""
     parts = partition_summary(Tables(spark, folder).tracker_messages)
-    return progress.consumer_lag(record_stream_progress(spark, folder), parts)
+    return progress.consumer_lag(stream_status(spark, folder), parts)
 
 
 def stream_status_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Batches of each recorded stream run that no progress poll saw."""
-    return progress.stream_status_gaps(record_stream_progress(spark, folder))
+    return progress.stream_status_gaps(stream_status(spark, folder))

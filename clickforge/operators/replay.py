@@ -35,3 +35,20 @@ def replay_bad_rows(bad_rows: DataFrame, registry: Registry, as_of=None,
     wanted = bad_rows.filter(F.col("event_index").isNotNull()).select(*EVENT_KEY).distinct()
     good = enriched.filter(F.col("is_good")).join(wanted, EVENT_KEY, "left_semi")
     return good.select(*pipeline.FLAT_COLUMNS)
+
+
+def write_replay(replayed: DataFrame, bad_rows: DataFrame, out_root: str, load_id: str) -> DataFrame:
+    """Append replayed events under ``load_id`` and record which bad rows were replayed.
+
+    Both writes replace the partition of ``load_id``, so running a replay
+    again under the same id changes nothing.  Returns the events written.
+    """
+    from clickforge.sinks.writers import append_events, write_partitioned
+    root = out_root.rstrip("/")
+    append_events(replayed.withColumn("load_id", F.lit(load_id)), f"{root}/events")
+    marks = bad_rows.join(replayed.select(*EVENT_KEY), EVENT_KEY, "left_semi").select(
+        *EVENT_KEY, F.lit(load_id).alias("load_id"))
+    write_partitioned(marks, f"{root}/replayed", ["load_id"])
+    spark = replayed.sparkSession
+    return spark.read.schema(replayed.schema.add("load_id", "string")).parquet(f"{root}/events").filter(
+        F.col("load_id") == load_id).drop("load_id")

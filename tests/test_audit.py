@@ -179,3 +179,9 @@ def test_second_planning_call_gets_next_run_id(spark, small):
     assert first and set(first) == set(second)
     for g, r in first.items():
         assert second[g]["config_id"] == r["config_id"] and second[g]["run_id"] == r["run_id"] + 1
+
+
+def test_scheduler_call_for_unknown_pair_raises(spark, small):
+    from clickforge.jobs.audit import plan_scheduled_load
+    with pytest.raises(audit.ParameterError):
+        plan_scheduled_load(spark, small, group_id=9, env="dev")
