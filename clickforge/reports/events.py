@@ -282,17 +282,24 @@ def late_arrival_report(good: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
 
 
 def user_identity_map(good: DataFrame) -> DataFrame:
-    rows = with_session(good).filter(F.col("user_id").isNotNull()).select(
-        "user_id", "domain_userid", "session_user", "session_id", "derived_tstamp", "app_id")
-    return rows.groupBy("user_id").agg(
+    """Per tracked user id: events, devices, session identities (of every client_session context), apps."""
+    rows = with_session(good).filter(F.col("user_id").isNotNull())
+    per_user = rows.select("user_id", "domain_userid", "session_id", "derived_tstamp", "app_id").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.countDistinct("domain_userid").alias("n_devices"),
-        F.countDistinct("session_user").alias("n_session_users"),
         F.countDistinct("session_id").alias("n_sessions"),
         F.min("derived_tstamp").alias("first_seen"),
         F.max("derived_tstamp").alias("last_seen"),
         F.countDistinct("app_id").alias("n_apps"),
     )
+    sessions = F.filter(F.col("_docs"), lambda d: (d["kind"] == "context")
+                        & d["uri"].startswith(f"iglu:{SP}/client_session/"))
+    identities = rows.select("user_id", F.explode(F.transform(sessions, lambda d: vstring(d["data"], "$.userId"))).alias("u"))
+    session_users = identities.groupBy("user_id").agg(F.countDistinct("u").alias("n_session_users"))
+    out = per_user.join(session_users, "user_id", "left")
+    return out.select("user_id", "n_events", "n_devices",
+                      F.coalesce(F.col("n_session_users"), F.lit(0)).alias("n_session_users"),
+                      "n_sessions", "first_seen", "last_seen", "n_apps")
 
 
 def custom_event_tag_counts(good: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:

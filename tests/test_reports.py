@@ -158,6 +158,15 @@ def test_session_summary_and_identity(good, rows):
     ids = {r["user_id"]: r for r in rep.user_identity_map(good).collect()}
     per_user = collections.Counter(r["user_id"] for r in rows if r["user_id"] is not None)
     assert {k: v["n_events"] for k, v in ids.items()} == dict(per_user)
+    session_users = collections.defaultdict(set)
+    for r in rows:
+        if r["user_id"] is None:
+            continue
+        co = json.loads(r["fields"]["co"]) if "co" in r["fields"] else {"data": []}
+        for c in co["data"]:
+            if c["schema"].startswith(f"{SP}/client_session/") and isinstance(c["data"].get("userId"), str):
+                session_users[r["user_id"]].add(c["data"]["userId"])
+    assert {k: v["n_session_users"] for k, v in ids.items()} == {k: len(session_users[k]) for k in ids}
 
 
 def test_referrers_internal_search_and_unknown(spark, small):
