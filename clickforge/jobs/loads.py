@@ -10,6 +10,7 @@ partition overwrite, so a retried run replaces its own rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +51,11 @@ def _scan_predicate(plan_rows: list) -> Column | None:
 
 
 def load_events(spark: SparkSession, folder: str, runs: DataFrame, as_of,
-                v_etl: str = DEFAULT_ETL_VERSION) -> tuple[DataFrame, DataFrame]:
-    """(good events, bad rows) of every run's hub and [start, end) window, tagged with the run."""
+                v_etl: str = DEFAULT_ETL_VERSION) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(good events, bad rows, the persisted tagged frame) of every run's hub and [start, end) window.
+
+    The caller unpersists the third once both outputs are written.
+    """
     t = Tables(spark, folder)
     plan = runs.select(*RUN_COLS, "event_namespace", "event_hub", "start_run_timestamp",
                        "end_run_timestamp", "target_table_name")
@@ -70,10 +74,11 @@ def load_events(spark: SparkSession, folder: str, runs: DataFrame, as_of,
     enriched = pipeline.enrich(selected, load_registry(spark, folder), as_of=as_of, v_etl=v_etl)
     tagged = enriched.alias("m").join(small.alias("r"), in_window, "inner").select(
         "m.*", *[F.col(f"r.{c}") for c in RUN_COLS], F.col("r.target_table_name"))
-    tagged = tagged.withColumn("load_id", load_id_col())
+    # both outputs come from one pass over the messages: keep it for the two writes
+    tagged = tagged.withColumn("load_id", load_id_col()).persist(StorageLevel.MEMORY_AND_DISK)
     good = tagged.filter(F.col("is_good")).select(*pipeline.FLAT_COLUMNS, *RUN_COLS, "target_table_name", "load_id")
     bad = pipeline.format_bad_rows(tagged, as_of=as_of, extra=("config_id", "load_id"))
-    return good, bad
+    return good, bad, tagged
 
 
 def write_outputs(spark: SparkSession, good: DataFrame, bad: DataFrame, out_root: str,
@@ -145,8 +150,11 @@ def daily_batch_load(spark: SparkSession, folder: str, out_root: str | None = No
     runs = opened.join(conns, ["config_id", "environment_name"], "left")
     loadable = runs.filter(F.col("start_run_timestamp").isNotNull() & F.col("end_run_timestamp").isNotNull()
                            & (F.col("n_connections") == 1))
-    good, bad = load_events(spark, folder, loadable, as_of)
-    counts = write_outputs(spark, good, bad, out_root)
+    good, bad, kept = load_events(spark, folder, loadable, as_of)
+    try:
+        counts = write_outputs(spark, good, bad, out_root)
+    finally:
+        kept.unpersist()
     closed = ledger.append(close_with_counts(opened, counts, loadable, as_of))
     return latest_state(closed)
 
@@ -174,8 +182,11 @@ def backfill_hub_range(spark: SparkSession, folder: str, env: str = BACKFILL_REQ
         (F.col("config_id") == found["config_id"]) & (F.col("environment_name") == env))
     opened = ledger.append(planned)
     runs = opened.select("*", F.lit(namespace).alias("event_namespace"), F.lit(hub).alias("event_hub"))
-    good, bad = load_events(spark, folder, runs, as_of)
-    counts = write_outputs(spark, good, bad, out_root)
+    good, bad, kept = load_events(spark, folder, runs, as_of)
+    try:
+        counts = write_outputs(spark, good, bad, out_root)
+    finally:
+        kept.unpersist()
     ledger.append(close_with_counts(opened, counts, runs, as_of))
     written = spark.read.schema(good.schema).parquet(f"{out_root.rstrip('/')}/tables")
     mine = written.join(opened.select(*RUN_COLS), RUN_COLS, "left_semi")
