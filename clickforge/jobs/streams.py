@@ -7,6 +7,8 @@ long-running stream would have written by then.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,26 @@ from clickforge.streaming import ingest, monitor, progress
 
 def ingest_tracker_stream(spark: SparkSession, folder: str, out_root: str | None = None,
                           checkpoint: str | None = None, target_table: str = "lake_events.tracker_events") -> DataFrame:
-    """Stream the tracker table through the transform into both sinks; returns the good events written."""
+    """Stream the tracker table through the transform into both sinks; returns the good events written.
+
+    Every completed batch's progress is recorded by a listener and appended to
+    the stream status table under ``<out_root>/_status``.
+    """
     out_root = out_root or scratch_path(spark, "stream-out")
     checkpoint = checkpoint or f"{out_root}/_checkpoint"
-    q = ingest.ingest_tracker_stream(spark, table_path(folder, "tracker_messages"), load_registry(spark, folder),
-                                     out_root, checkpoint, as_of=run_clock(spark), target_table=target_table)
-    q.awaitTermination()
+    recorder = progress.ProgressRecorder()
+    spark.streams.addListener(recorder)
+    try:
+        q = ingest.ingest_tracker_stream(spark, table_path(folder, "tracker_messages"), load_registry(spark, folder),
+                                         out_root, checkpoint, as_of=run_clock(spark), target_table=target_table,
+                                         query_name="ingest_tracker_messages")
+        q.awaitTermination()
+        # listener events arrive asynchronously; the query's own recent progress is complete once it stops,
+        # and status rows are keyed by (query, run, batch), so a batch seen twice counts once
+        recorder.records.extend(getattr(p, "json", None) or json.dumps(p, default=str) for p in q.recentProgress)
+    finally:
+        spark.streams.removeListener(recorder)
+    recorder.flush(spark, f"{out_root}/_status", run_clock(spark))
     schema = pipeline.flatten_tracker_events(enriched_events(spark, folder)).schema
     return ingest.read_events(spark, out_root, schema).select(*pipeline.FLAT_COLUMNS)
 

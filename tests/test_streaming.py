@@ -84,3 +84,13 @@ def test_live_rate_counts_every_event_once(spark, small, scratch):
     totals = view.agg(F.sum("n_events"), F.sum("n_bad_rows")).collect()[0]
     assert (totals[0], totals[1]) == (good.count(), bad.count())
     assert view.groupBy("app_id", "window_start").count().filter("count > 1").count() == 0
+
+
+def test_stream_job_records_every_batch(spark, small, scratch):
+    from clickforge.jobs.streams import ingest_tracker_stream
+    out = f"{scratch}/job"
+    events = ingest_tracker_stream(spark, small, out_root=out)
+    assert events.count() > 0
+    status = spark.read.parquet(f"{out}/_status").collect()
+    assert status and len({(r["query_id"], r["run_id"], r["batch_id"]) for r in status}) == len(status)
+    assert sum(r["num_input_rows"] for r in status) == Tables(spark, small).tracker_messages.count()
