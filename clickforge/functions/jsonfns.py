@@ -31,21 +31,11 @@ def is_object(v: Column) -> Column:
     return vtype(v).startswith("OBJECT<")
 
 
-def is_array(v: Column) -> Column:
-    return vtype(v).startswith("ARRAY<")
-
-
 def vget(v: Column, path: str, type_: str = "variant") -> Column:
     """``try_variant_get`` with a literal path."""
     return F.try_variant_get(v, path, type_)
 
 
-def field_path(name: str) -> str:
-    """JSON path selecting object key ``name`` whatever characters it holds."""
-    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return f"$['{escaped}']"
-
-
 def vstring(v: Column, path: str = "$") -> Column:
     """The string at ``path``, or null when it is absent or not a JSON string."""
     sub = vget(v, path)
@@ -63,9 +53,3 @@ def iglu_parts(uri: Column) -> dict[str, Column]:
         "version": part(4),
         "model": F.when(ok, F.regexp_extract(uri, IGLU_URI_RE, 5).try_cast("int")),
     }
-
-
-def self_describing(v: Column) -> Column:
-    """True when ``v`` is an object with a string ``schema`` and a present ``data``."""
-    # a string at $.schema implies v is an object
-    return is_string(vget(v, "$.schema")) & vget(v, "$.data").isNotNull()

@@ -54,16 +54,6 @@ def parse_instant(value) -> dt.datetime | None:
     return parsed.astimezone(dt.timezone.utc)
 
 
-def parse_date(value) -> dt.date | None:
-    if value is None:
-        return None
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value).strip())
-
-
 def today_midnight(as_of, tz: str = BUSINESS_TZ) -> dt.datetime:
     """00:00 local time of ``as_of``'s local date, as an aware UTC datetime."""
     instant = parse_instant(as_of)

@@ -37,18 +37,3 @@ def split_url(url: Column, prefix: str) -> list[Column]:
         F.when(ok & has_query, query).alias(f"{prefix}query"),
         F.when(ok & has_fragment, fragment).alias(f"{prefix}fragment"),
     ]
-
-
-def query_param(query: Column, name: str) -> Column:
-    """Raw (undecoded) value of the first ``name=`` parameter of a query string."""
-    pattern = r"(?:^|&)" + _regex_quote(name) + r"=([^&]*)"
-    return F.when(query.rlike(pattern), F.regexp_extract(query, pattern, 1))
-
-
-def form_decode(value: Column) -> Column:
-    """Percent-decode as UTF-8 with '+' as space; null when the escapes are broken."""
-    return F.try_url_decode(value)
-
-
-def _regex_quote(text: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() and ch != "_" else ch for ch in text)

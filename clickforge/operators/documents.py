@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickforge.functions.jsonfns import (
-    CONTEXTS_URI, UNSTRUCT_URI, iglu_parts, is_object, self_describing, vget, vstring,
-)
+from clickforge.functions.jsonfns import iglu_parts, is_object, vget, vstring
 from clickforge.operators.envelope import EVENT_KEY
 from clickforge.operators.fields import raw
 
@@ -53,29 +51,6 @@ def documents(co: Column, ue: Column) -> Column:
     )
 
 
-def contexts_malformed(co: Column) -> Column:
-    """``co`` is present but not a contexts wrapper around an array of self-describing objects."""
-    contexts = vget(co, "$.data", "array<variant>")
-    well_formed = (
-        co.isNotNull()
-        & (vstring(co, "$.schema") == F.lit(CONTEXTS_URI))
-        & contexts.isNotNull()
-        & F.coalesce(F.forall(contexts, self_describing), F.lit(False))
-    )
-    return raw("co").isNotNull() & ~F.coalesce(well_formed, F.lit(False))
-
-
-def custom_event_malformed(co_unused: Column, ue: Column) -> Column:
-    """A ``ue`` event whose ``ue_pr`` is absent or not an unstruct wrapper around one document."""
-    inner = vget(ue, "$.data")
-    well_formed = (
-        ue.isNotNull()
-        & (vstring(ue, "$.schema") == F.lit(UNSTRUCT_URI))
-        & F.coalesce(self_describing(inner), F.lit(False))
-    )
-    return (raw("e") == F.lit("ue")) & ~F.coalesce(well_formed, F.lit(False))
-
-
 def parse_schema_keys(events: DataFrame) -> DataFrame:
     """One row per self-describing document of every readable event, URI split into parts."""
     readable = events.filter(F.col("readable"))
@@ -102,13 +77,6 @@ def first_context(docs: Column, vendor: str, name: str) -> Column:
     return F.get(matches, 0)["data"]
 
 
-def contexts_of(docs: Column, vendor: str, name: str, model: int) -> Column:
-    """All context data documents of one schema model, in order."""
-    prefix = f"iglu:{vendor}/{name}/jsonschema/{model}-"
-    matches = F.filter(docs, lambda d: (d["kind"] == "context") & d["uri"].startswith(prefix))
-    return F.transform(matches, lambda d: d["data"])
-
-
 def custom_event_of(docs: Column, vendor: str, name: str, model: int) -> Column:
     prefix = f"iglu:{vendor}/{name}/jsonschema/{model}-"
     matches = F.filter(docs, lambda d: (d["kind"] == "unstruct") & d["uri"].startswith(prefix))
@@ -142,10 +110,3 @@ def normalize_nulls(events: DataFrame) -> DataFrame:
         text("se_ca").alias("se_category"),
         F.nullif(previous_session_id(F.col("_docs")), F.lit("")).alias("previous_session_id"),
     )
-
-
-__all__ = [
-    "documents", "parsed_wrappers", "contexts_malformed", "custom_event_malformed",
-    "parse_schema_keys", "first_context", "contexts_of", "custom_event_of",
-    "shred_column_name", "previous_session_id", "normalize_nulls", "iglu_parts",
-]

@@ -39,11 +39,6 @@ FLAT_COLUMNS = [
     "br_viewheight", "doc_width", "doc_height",
 ]
 
-BAD_ROW_COLUMNS = [
-    "namespace", "hub", "partition", "sequence_number", "event_index", "offset", "line",
-    "error_codes", "errors", "failure_tstamp", "collector_tstamp",
-]
-
 
 def stamp_etl(as_of=None, v_etl: str = DEFAULT_ETL_VERSION) -> list:
     """Collector name, pipeline version and processing time columns (the clock is a parameter)."""
