@@ -118,7 +118,10 @@ def session_links(good: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("_docs"),
         lambda d: (d["kind"] == "context") & d["uri"].startswith(f"iglu:{SP}/client_session/"))).alias("d"))
     pairs = ctx.select(vstring(F.col("d.data"), "$.sessionId").alias("child"),
-                       vstring(F.col("d.data"), "$.previousSessionId").alias("parent"))
+                       vstring(F.col("d.data"), "$.previousSessionId").alias("parent")).distinct()
+    # nodes and links both come from the pairs: materialise them once rather than rerun the transform
+    checkpoint_root(good.sparkSession)
+    pairs = pairs.checkpoint()
     nodes = pairs.select(F.col("child").alias("session_id")).filter(F.col("session_id").isNotNull()).distinct()
     links = (pairs.filter(F.col("child").isNotNull() & F.col("parent").isNotNull() & (F.col("child") != F.col("parent")))
              .groupBy("child").agg(F.min("parent").alias("parent")))
@@ -282,24 +285,28 @@ def late_arrival_report(good: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
 
 
 def user_identity_map(good: DataFrame) -> DataFrame:
-    """Per tracked user id: events, devices, session identities (of every client_session context), apps."""
+    """Per tracked user id: events, devices, session identities (of every client_session context), apps.
+
+    One pass: each event is repeated once per client_session userId it
+    carries; only its first copy counts as an event, and distinct counts and
+    extremes are unchanged by the copies.
+    """
     rows = with_session(good).filter(F.col("user_id").isNotNull())
-    per_user = rows.select("user_id", "domain_userid", "session_id", "derived_tstamp", "app_id").groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_events"),
+    sessions = F.filter(F.col("_docs"), lambda d: (d["kind"] == "context")
+                        & d["uri"].startswith(f"iglu:{SP}/client_session/"))
+    ids = F.transform(sessions, lambda d: vstring(d["data"], "$.userId"))
+    wide = rows.select("user_id", "domain_userid", "session_id", "derived_tstamp", "app_id",
+                       F.posexplode_outer(ids).alias("_pos", "_session_user"))
+    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    return wide.groupBy("user_id").agg(
+        F.sum(F.when(first, 1).otherwise(0)).cast("bigint").alias("n_events"),
         F.countDistinct("domain_userid").alias("n_devices"),
+        F.countDistinct("_session_user").alias("n_session_users"),
         F.countDistinct("session_id").alias("n_sessions"),
         F.min("derived_tstamp").alias("first_seen"),
         F.max("derived_tstamp").alias("last_seen"),
         F.countDistinct("app_id").alias("n_apps"),
     )
-    sessions = F.filter(F.col("_docs"), lambda d: (d["kind"] == "context")
-                        & d["uri"].startswith(f"iglu:{SP}/client_session/"))
-    identities = rows.select("user_id", F.explode(F.transform(sessions, lambda d: vstring(d["data"], "$.userId"))).alias("u"))
-    session_users = identities.groupBy("user_id").agg(F.countDistinct("u").alias("n_session_users"))
-    out = per_user.join(session_users, "user_id", "left")
-    return out.select("user_id", "n_events", "n_devices",
-                      F.coalesce(F.col("n_session_users"), F.lit(0)).alias("n_session_users"),
-                      "n_sessions", "first_seen", "last_seen", "n_apps")
 
 
 def custom_event_tag_counts(good: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
@@ -335,27 +342,25 @@ def _top_by_count(df: DataFrame, keys: list[str], value: str, out: str) -> DataF
         F.max("_n").alias(f"{out}_n"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    joined = left.join(right, cond, "left")
-    return joined.select(*[left[k] for k in keys], *[left[c] for c in left.columns if c not in keys],
-                         *[right[c] for c in right.columns if c not in keys])
-
 
 def tracker_release_quality(enriched: DataFrame) -> DataFrame:
+    """Share of failing events per tracker release and platform, and the most common code.
+
+    One pass over the events: each event becomes one row per code (one row
+    with a null code if it has none); the first row of an event counts it.
+    """
     ev = enriched.filter(F.col("readable")).select(
         F.try_element_at("fields", F.lit("tv")).alias("v_tracker"),
         F.try_element_at("fields", F.lit("p")).alias("platform"),
-        "error_codes")
-    totals = ev.groupBy("v_tracker", "platform").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.sum(F.when(F.size("error_codes") > 0, 1).otherwise(0)).cast("bigint").alias("n_bad"))
-    codes = ev.select("v_tracker", "platform", F.explode("error_codes").alias("code"))
-    top = _top_by_count(codes, ["v_tracker", "platform"], "code", "top_code").drop("top_code_n")
-    out = _null_safe_join(totals, top, ["v_tracker", "platform"])
+        F.posexplode_outer("error_codes").alias("_pos", "code"))
+    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    per_code = ev.groupBy("v_tracker", "platform", "code").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.when(first, 1).otherwise(0)).alias("_events"))
+    out = per_code.groupBy("v_tracker", "platform").agg(
+        F.sum("_events").cast("bigint").alias("n_events"),
+        F.sum(F.when(F.col("code").isNotNull(), F.col("_events")).otherwise(0)).cast("bigint").alias("n_bad"),
+        F.min_by(F.col("code"), F.when(F.col("code").isNotNull(),
+                                       F.struct((-F.col("_n")).alias("n"), F.col("code").alias("c")))).alias("top_code"))
     return out.select("v_tracker", "platform", "n_events", "n_bad",
                       (F.col("n_bad") / F.col("n_events")).alias("bad_share"), "top_code")
 
@@ -413,11 +418,10 @@ def hot_partition_report(raw: DataFrame) -> DataFrame:
         (F.col("_null_keys") / n).alias("null_key_share"))
 
 
-def classify_referrers(good: DataFrame, referrer_hosts: DataFrame,
-                       internal_domains: list[str] | tuple[str, ...]) -> DataFrame:
-    """Referrer URL parts, medium, source and search term of page views with a referrer."""
-    pv = good.filter((F.col("event") == "page_view") & F.col("page_referrer").isNotNull())
-    parts = pv.select(*EVENT_KEY, "page_referrer", *split_url(F.col("page_referrer"), "refr_url"))
+def with_referrer_class(pv: DataFrame, referrer_hosts: DataFrame,
+                        internal_domains: list[str] | tuple[str, ...]) -> DataFrame:
+    """``pv`` plus referrer URL parts, medium, source and search term (for rows with a referrer)."""
+    parts = pv.select("*", *split_url(F.col("page_referrer"), "refr_url"))
     host = F.lower(F.col("refr_urlhost"))
     internal = F.lit(False)
     for dom in internal_domains:
@@ -437,8 +441,7 @@ def classify_referrers(good: DataFrame, referrer_hosts: DataFrame,
         "v -> v IS NOT NULL), 0))")
     matched = F.col("_ref").isNotNull()
     return joined.select(
-        *EVENT_KEY, "page_referrer", "refr_urlscheme", "refr_urlhost", "refr_urlport", "refr_urlpath",
-        "refr_urlquery", "refr_urlfragment",
+        *[c for c in parts.columns if c not in ("_internal", "_host")],
         F.when(F.col("_internal"), F.lit("internal")).when(matched, F.col("_ref.medium"))
          .otherwise(F.lit("unknown")).alias("refr_medium"),
         F.when(~F.col("_internal") & matched, F.col("_ref.source")).alias("refr_source"),
@@ -446,12 +449,22 @@ def classify_referrers(good: DataFrame, referrer_hosts: DataFrame,
     )
 
 
+def classify_referrers(good: DataFrame, referrer_hosts: DataFrame,
+                       internal_domains: list[str] | tuple[str, ...]) -> DataFrame:
+    """Referrer URL parts, medium, source and search term of page views with a referrer."""
+    pv = good.filter((F.col("event") == "page_view") & F.col("page_referrer").isNotNull()).select(
+        *EVENT_KEY, "page_referrer")
+    return with_referrer_class(pv, referrer_hosts, internal_domains).select(
+        *EVENT_KEY, "page_referrer", "refr_urlscheme", "refr_urlhost", "refr_urlport", "refr_urlpath",
+        "refr_urlquery", "refr_urlfragment", "refr_medium", "refr_source", "refr_term")
+
+
 def referrer_medium_summary(good: DataFrame, referrer_hosts: DataFrame, internal_domains,
                             tz: str = BUSINESS_TZ) -> DataFrame:
+    """Page views and visitors per business day by referrer medium and source ('direct' without a referrer)."""
     pv = good.filter(F.col("event") == "page_view").select(
-        *EVENT_KEY, "domain_userid", "page_referrer", local_date(F.col("derived_tstamp"), tz).alias("day"))
-    refs = classify_referrers(good, referrer_hosts, internal_domains).select(*EVENT_KEY, "refr_medium", "refr_source")
-    rows = pv.join(refs, EVENT_KEY, "left").select(
+        "domain_userid", "page_referrer", local_date(F.col("derived_tstamp"), tz).alias("day"))
+    rows = with_referrer_class(pv, referrer_hosts, internal_domains).select(
         "day", "domain_userid",
         F.when(F.col("page_referrer").isNull(), F.lit("direct")).otherwise(F.col("refr_medium")).alias("refr_medium"),
         F.when(F.col("page_referrer").isNull(), F.lit(None).cast("string")).otherwise(F.col("refr_source")).alias("refr_source"))

@@ -86,3 +86,25 @@ def test_read_partition_range(spark, medium, expected, from_offset):
                 want.add(key)
     got = {tuple(r[:4]) for r in cs.read_partition_range(spark, medium, from_offset=from_offset).collect()}
     assert got == want
+
+
+def test_tracker_release_quality(spark, medium, expected):
+    import collections
+    from clickforge.jobs.reports import tracker_release_quality
+    _msgs, events = expected
+    n, bad, codes = collections.Counter(), collections.Counter(), collections.defaultdict(collections.Counter)
+    for e in events:
+        if not e["readable"]:
+            continue
+        key = (e["fields"].get("tv"), e["fields"].get("p"))
+        n[key] += 1
+        if e["codes"]:
+            bad[key] += 1
+        for c in e["codes"]:
+            codes[key][c] += 1
+    got = {(r["v_tracker"], r["platform"]): r for r in tracker_release_quality(spark, medium).collect()}
+    assert set(got) == set(n)
+    for key, r in got.items():
+        assert (r["n_events"], r["n_bad"]) == (n[key], bad[key])
+        top = min(codes[key].items(), key=lambda kv: (-kv[1], kv[0]))[0] if codes[key] else None
+        assert r["top_code"] == top
