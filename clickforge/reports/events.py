@@ -401,18 +401,30 @@ def partition_summary(raw: DataFrame) -> DataFrame:
 
 
 def hot_partition_report(raw: DataFrame) -> DataFrame:
-    msgs = distinct_messages(raw).select("namespace", "hub", "partition", "partition_key")
+    """Partition and producer-key concentration per hub over distinct messages.
+
+    Messages are counted once per (hub, partition, key) and that aggregate is
+    checkpointed; every figure is then derived from it, so the messages are
+    scanned and shuffled once.
+    """
     hub = ["namespace", "hub"]
-    totals = msgs.groupBy(*hub).agg(
-        F.count(F.lit(1)).alias("n_messages"),
+    counts = distinct_messages(raw).groupBy(*hub, "partition", "partition_key").agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_root(raw.sparkSession)
+    counts = counts.checkpoint()
+    by_partition = counts.groupBy(*hub, "partition").agg(F.sum("_n").alias("_n"))
+    by_key = counts.filter(F.col("partition_key").isNotNull()).groupBy(*hub, "partition_key").agg(F.sum("_n").alias("_n"))
+    totals = counts.groupBy(*hub).agg(
+        F.sum("_n").alias("n_messages"),
         F.countDistinct("partition").alias("n_partitions"),
-        F.sum(F.when(F.col("partition_key").isNull(), 1).otherwise(0)).alias("_null_keys"))
-    top_part = _top_by_count(msgs, hub, "partition", "top_partition")
-    top_key = _top_by_count(msgs.filter(F.col("partition_key").isNotNull()), hub, "partition_key", "top_key")
-    out = totals.join(top_part, hub, "left").join(top_key, hub, "left")
+        F.sum(F.when(F.col("partition_key").isNull(), F.col("_n")).otherwise(0)).alias("_null_keys"))
+    top = lambda df, col, out: df.groupBy(*hub).agg(
+        F.min_by(col, F.struct((-F.col("_n")).alias("n"), F.col(col).alias("v"))).alias(out),
+        F.max("_n").alias(f"{out}_n"))
+    out = totals.join(top(by_partition, "partition", "top_partition"), hub, "left").join(
+        top(by_key, "partition_key", "top_key"), hub, "left")
     n = F.col("n_messages")
     return out.select(
-        *hub, "n_messages", "n_partitions", "top_partition",
+        *hub, F.col("n_messages").cast("bigint").alias("n_messages"), "n_partitions", "top_partition",
         (F.col("top_partition_n") / n).alias("top_partition_share"),
         "top_key", (F.col("top_key_n") / n).alias("top_key_share"),
         (F.col("_null_keys") / n).alias("null_key_share"))
