@@ -47,9 +47,9 @@ def read_capture_archive(spark: SparkSession, root: str, namespace: str = "*", h
     raw = spark.read.format(AVRO).option("ignoreMissingFiles", "true").load(paths)
     path = F.col("_metadata.file_path")
     part = lambda i: F.regexp_extract(path, CAPTURE_PATH_RE, i)
-    stamp = F.concat(part(4), F.lit("-"), part(5), F.lit("-"), part(6), F.lit(" "),
-                     part(7), F.lit(":"), part(8), F.lit(":"), part(9))
-    window_start = F.to_utc_timestamp(F.to_timestamp(stamp, "yyyy-MM-dd HH:mm:ss"), F.current_timezone())
+    # the path names a UTC wall time; building it in UTC keeps it independent of the session zone
+    num = lambda i: part(i).cast("int")
+    window_start = F.try_make_timestamp(num(4), num(5), num(6), num(7), num(8), num(9), F.lit("UTC"))
     out = raw.select(
         part(1).alias("namespace"), part(2).alias("hub"), part(3).alias("partition"),
         F.col("sequence_number").cast("bigint").alias("sequence_number"),
