@@ -115,12 +115,17 @@ def parse_schema_keys(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Chosen registry repository and document for every schema key the events use."""
     t = Tables(spark, folder)
-    parsed = payload.parse_payload(t.tracker_messages)
-    doc_keys = docs_ops.parse_schema_keys(payload.explode_events(parsed)).select("vendor", "name", "format", "version")
-    p = iglu_parts(F.col("payload_schema"))
-    payload_keys = parsed.filter(F.col("readable")).select(
-        p["vendor"].alias("vendor"), p["name"].alias("name"), p["format"].alias("format"), p["version"].alias("version"))
-    return resolve_keys(doc_keys.unionByName(payload_keys), t.schema_repositories, t.schema_documents)
+    parsed = payload.parse_payload(t.tracker_messages).filter(F.col("readable"))
+    # one pass: per message, its payload schema and the schema of every document of every event
+    doc_uris = F.flatten(F.transform(
+        F.col("events"),
+        lambda m: F.transform(docs_ops.documents(F.try_parse_json(m["co"]), F.try_parse_json(m["ue_pr"])),
+                              lambda d: d["uri"])))
+    uris = parsed.select(F.explode(F.concat(F.array(F.col("payload_schema")), doc_uris)).alias("uri"))
+    p = iglu_parts(F.col("uri"))
+    keys = uris.select(p["vendor"].alias("vendor"), p["name"].alias("name"), p["format"].alias("format"),
+                       p["version"].alias("version"))
+    return resolve_keys(keys, t.schema_repositories, t.schema_documents)
 
 
 def check_typed_fields(spark: SparkSession, folder: str) -> DataFrame:
