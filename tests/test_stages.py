@@ -108,3 +108,29 @@ def test_tracker_release_quality(spark, medium, expected):
         assert (r["n_events"], r["n_bad"]) == (n[key], bad[key])
         top = min(codes[key].items(), key=lambda kv: (-kv[1], kv[0]))[0] if codes[key] else None
         assert r["top_code"] == top
+
+
+def test_resolve_schemas(spark, medium, expected):
+    msgs, events = expected
+    repos = pq.read_table(f"{medium}/schema_repositories.parquet").to_pylist()
+    docs = pq.read_table(f"{medium}/schema_documents.parquet").to_pylist()
+    chosen = bf.resolve(repos, docs)
+    listed = {r["name"] for r in repos}
+    uris = set()
+    for e in events:
+        if e["readable"]:
+            uris.add(e["payload_schema"])
+            uris.update(d[2] for d in bf.documents(e["fields"]) if d[2])
+    for r in msgs:
+        ok, schema, evs = bf.parse_body(r["body"])
+        if ok and not evs:
+            uris.add(schema)
+    keys = {m.groups()[:4] for m in (IGLU.fullmatch(u) for u in uris) if m}
+    got = {(r["vendor"], r["name"], r["format"], r["version"]): r for r in cs.resolve_schemas(spark, medium).collect()}
+    assert set(got) == keys
+    for key, r in got.items():
+        uri = "iglu:%s/%s/%s/%s" % key
+        n = len({d["repository"] for d in docs if (d["vendor"], d["name"], d["format"], d["version"]) == key
+                 and d["repository"] in listed})
+        assert r["n_candidates"] == n
+        assert r["repository"] == (chosen[uri][0] if uri in chosen else None)
