@@ -16,7 +16,7 @@ from clickforge.jobs.audit import open_ledger
 from clickforge.jobs.clickstream import enriched_events, load_registry
 from clickforge.operators import pipeline
 from clickforge.plans import audit
-from clickforge.plans.ledger import LEDGER_COLUMNS, conform
+from clickforge.plans.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, conform
 from clickforge.reports.events import partition_summary
 from clickforge.session import checkpoint_root, scratch_path
 from clickforge.settings import run_clock
@@ -104,17 +104,13 @@ def audited_stream_run(spark: SparkSession, folder: str, out_root: str | None =
             F.lit(as_of).cast("timestamp").alias("update_timestamp"), (F.col("version") + 1).alias("version"))
         closed.append(ledger.append(conform(closing)))
     if not closed:
-        return spark.createDataFrame([], opened_schema(spark))
+        return spark.createDataFrame([], LEDGER_SCHEMA)
     out = closed[0]
     for df in closed[1:]:
         out = out.unionByName(df)
     return out
 
 
-def opened_schema(spark: SparkSession):
-    from clickforge.plans.ledger import LEDGER_SCHEMA
-    return LEDGER_SCHEMA
-
 
 def live_event_rate(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Good events, bad rows and users per app and minute, from a stream over the tracker table."""

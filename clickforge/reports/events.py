@@ -334,14 +334,6 @@ def payload_version_mix(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _top_by_count(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
-    """Per ``keys``: the ``value`` with most rows, ties by value ascending, and its row count."""
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy(*keys).agg(
-        F.min_by(value, F.struct((-F.col("_n")).alias("n"), F.col(value).alias("v"))).alias(out),
-        F.max("_n").alias(f"{out}_n"))
-
-
 
 def tracker_release_quality(enriched: DataFrame) -> DataFrame:
     """Share of failing events per tracker release and platform, and the most common code.
