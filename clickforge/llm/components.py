@@ -1,0 +1,36 @@
+"""Connected components of a link table, by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickforge.session import checkpoint_root
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(id, component) for every id in ``links`` (a, b); the component is its smallest id.
+
+    Every round points each node and its neighbours at the smallest of them,
+    first over larger and then over smaller neighbours, so the number of
+    rounds grows with the logarithm of the longest chain.  A hub with very many
+    neighbours is only ever aggregated with a map-side minimum and joined.
+    Each round is checkpointed, which cuts the lineage.
+    """
+    checkpoint_root(links.sparkSession)
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    edges = edges.checkpoint()
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .where("a != b").distinct())
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
+                                               .alias("a"), F.col("m").alias("b")).where("a != b").distinct())
+        after = small.checkpoint()
+        if after.exceptAll(edges).isEmpty() and edges.exceptAll(after).isEmpty():
+            break
+        edges = after
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
+        edges.select("b", "b").distinct())
