@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding: a batched Viterbi search over distinct words.
 
-The texts of a batch are cut where a run of spaces begins and around line ends,
-which no piece crosses, and each distinct word is encoded once.  Words of equal length advance
+The texts of a batch are cut wherever two neighbouring bytes stand together in no
+piece, such as before a space, and each distinct word is encoded once.  Words of equal length advance
 together, one character a step: the hashes of all substrings that end there
 probe the sorted keys of the vocabulary, and the best piece is stored as the way
 back.  In a unigram model the best path has the highest sum of scores.  In a BPE
@@ -12,6 +12,7 @@ merged differently, so the ids are those that the merges lead to.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickforge.llm.columns import packed, unpacked
 from clickforge.llm.wordhash import SpanHasher, blocks, runs, text_array
 
 SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _HINT_SHIFT = np.uint64(42)
-BATCH_BYTES = 8 << 20
-CACHED_WORDS = 600_000
+BATCH_BYTES = 4 << 20
+CACHED_WORDS = 300_000
 
 
 def _key(text: str) -> int:
@@ -58,10 +60,21 @@ class Vocabulary:
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array(normal, np.int32)[order]
         self.longest = max(len(self.pieces[i]) for i in normal)
-        self.cuts_lines = not any("\n" in piece for piece in self.pieces)
+        # two bytes that stand side by side in no piece always belong to two pieces
+        self.inside = np.zeros((256, 256), bool)
+        self.inside[:, 0x80:0xC0] = True
+        for i in normal:
+            raw = np.frombuffer(self.pieces[i].replace(SPACE, " ").encode(), np.uint8)
+            self.inside[raw[:-1], raw[1:]] = True
         self.powers = np.array([pow(int(_BASE), size, 2**64) for size in range(self.longest + 1)], np.uint64)
         self.likely = np.zeros(2**22, bool)  # spares most substrings the search
         self.likely[self.keys >> _HINT_SHIFT] = True
+        texts = [b"" if self.special[i] else piece.replace(SPACE, " ").encode() for i, piece in enumerate(self.pieces)]
+        for value, i in enumerate(self.bytes):
+            texts[i] = bytes([value])
+        self.text_sizes = np.array([len(text) for text in texts])
+        self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
+        self.text_bytes = np.frombuffer(b"".join(texts), np.uint8)
         # one more id stands for any character outside the vocabulary
         self.unknown = len(self.pieces)
         self.scores = np.array([p.score for p in proto.pieces] + [0.0])
@@ -208,13 +221,8 @@ class Encoder:
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, and their offsets by text."""
-        space = data == 32
-        begins = space.copy()
-        begins[1:] &= ~space[:-1]
-        if self.vocabulary.cuts_lines:
-            line_ends = data == 10
-            begins |= line_ends
-            begins[1:] |= line_ends[:-1]
+        begins = np.ones(len(data), bool)
+        begins[1:] = ~self.vocabulary.inside[data[:-1], data[1:]]
         heads = np.unique(offsets[:-1][np.diff(offsets) > 0])
         begins[heads] = True
         starts = np.flatnonzero(begins)
@@ -241,20 +249,48 @@ class Encoder:
         return runs(flat, at[word], sizes[word]), total[np.searchsorted(starts, offsets)]
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> Encoder:
+    """One encoder for each Python worker, which keeps its words from task to task."""
+    return Encoder(Vocabulary(model))
+
+
+def encode_array(column: pa.Array, encoder: Encoder) -> pa.ListArray:
+    """Piece ids of each text; a null text has none."""
+    # the SentencePiece library also takes the space mark itself for a space
+    column = pc.replace_substring(column, SPACE, " ")
+    parts, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for _, data, offsets in blocks(column, BATCH_BYTES):
+        ids, at = encoder(data, offsets)
+        parts.append(ids)
+        sizes.append(np.diff(at))
+    return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), np.concatenate(parts))
+
+
+def decode_array(column: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    """The text of each list of piece ids."""
+    offsets = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy())])
+    pieces, parts = column.flatten().to_numpy(), [pa.array([], pa.string())]
+    row = 0
+    while row < len(column):
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BATCH_BYTES // 4, "right")) - 1)
+        ids = pieces[offsets[row]:offsets[end]]
+        sizes = vocabulary.text_sizes[ids]
+        data = runs(vocabulary.text_bytes, vocabulary.text_starts[ids], sizes)
+        at = np.concatenate([[0], np.cumsum(sizes)])[offsets[row:end + 1] - offsets[row]]
+        if vocabulary.prefix:  # take out the space that a text begins with
+            full = at[:-1][np.diff(at) > 0]
+            gone = full[data[full] == 32]
+            data, at = np.delete(data, gone), at - np.searchsorted(gone, at)
+        parts.append(text_array(data, at).cast(pa.string()))
+        row = end
+    return pa.concat_arrays(parts)
+
+
 def encode(text: Column, model: bytes) -> Column:
     """Piece ids of a text (array<int>), as the SentencePiece library gives them; a null text has none."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(Vocabulary(model))
-        for column in batches:
-            # the library also takes the space mark itself for a space
-            column = pc.replace_substring(column, SPACE, " ")
-            parts, sizes = [], [np.zeros(1, np.int64)]
-            for _, data, offsets in blocks(column, BATCH_BYTES):
-                ids, at = encoder(data, offsets)
-                parts.append(ids)
-                sizes.append(np.diff(at))
-            yield pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32),
-                                           np.concatenate([*parts, np.zeros(0, np.int32)]).astype(np.int32))
+        return (encode_array(column, _encoder(model)) for column in batches)
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -262,23 +298,7 @@ def encode(text: Column, model: bytes) -> Column:
 def decode(ids: Column, model: bytes) -> Column:
     """The text that piece ids stand for; null or no ids give an empty text, control pieces nothing."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(model)
-        table = [b"" if special else piece.replace(SPACE, " ").encode()
-                 for piece, special in zip(vocabulary.pieces, vocabulary.special)]
-        for value, i in enumerate(vocabulary.bytes):
-            table[i] = bytes([value])
-        sizes = np.array([len(piece) for piece in table])
-        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(table), np.uint8)
-        for column in batches:
-            offsets = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy())])
-            pieces = column.flatten().to_numpy(zero_copy_only=False)
-            data = runs(flat, starts[pieces], sizes[pieces])
-            at = np.concatenate([[0], np.cumsum(sizes[pieces])])[offsets]
-            if vocabulary.prefix:  # take out the space that a text begins with
-                full = at[:-1][np.diff(at) > 0]
-                gone = full[data[full] == 32]
-                data, at = np.delete(data, gone), at - np.searchsorted(gone, at)
-            yield text_array(data, at).cast(pa.string())
+        return (decode_array(column, _encoder(model).vocabulary) for column in batches)
 
     return F.arrow_udf(run, "string")(ids)
 
@@ -289,5 +309,10 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     ``decoded`` is made from piece_ids, and equals the text but for space marks,
     which become spaces.  A null text has no ids and decodes to an empty text.
     """
-    return (docs.withColumn("piece_ids", encode(F.col("text"), model))
-            .withColumn("decoded", decode(F.col("piece_ids"), model)))
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
+            ids = encode_array(column, _encoder(model))
+            yield pa.StructArray.from_arrays([ids, decode_array(ids, _encoder(model).vocabulary)], ["ids", "decoded"])
+
+    found = F.arrow_udf(run, "ids array<int>, decoded string")(F.col("text"))
+    return unpacked(packed(docs, found=found), docs.columns, piece_ids=F.col("found.ids"), decoded=F.col("found.decoded"))
