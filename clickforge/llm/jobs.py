@@ -19,7 +19,7 @@ from clickforge.llm.near_duplicates import near_duplicates
 from clickforge.llm.pieces import encode_documents
 from clickforge.llm.quality_cnn import fit_quality, score_quality
 from clickforge.llm.spot_signatures import compare_with_next, fingerprint, likeness
-from clickforge.llm.token_shards import ids_crc32, read_token_shards, write_token_shards
+from clickforge.llm.token_shards import shard_checksums, write_token_shards
 from clickforge.llm.toxicity import fit_toxicity, score_toxicity
 from clickforge.session import scratch_path
 from clickforge.sources.tables import read_table
@@ -105,5 +105,4 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of all documents, written as compressed shards and read back."""
     path = scratch_path(spark, "token-shards")
     write_token_shards(read_table(spark, folder, "documents"), path, model_file("word_bpe_49k.json").read_text())
-    return read_token_shards(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_crc32(F.col("ids")).alias("ids_crc32"))
+    return shard_checksums(spark, path)

@@ -23,7 +23,8 @@ sizes          array<int>   ids that each rule stands for
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,18 +33,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from clickforge.llm.wordhash import SpanHasher, blocks, runs, word_spans
+from clickforge.llm.wordhash import IS_WORD, SpanHasher, blocks, runs
 
 SHARD_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
-LEAST_COUNT = 24  # a pair found less often in a shard gets no rule
-ROUNDS = 6
+BATCH_BYTES = 4 << 20
+CACHED_WORDS = 300_000
+MARKS = b'.,;:!?$%&#*"()'  # punctuation that the tokenizer parts from letters
+KINDS = IS_WORD + np.isin(np.arange(256), list(MARKS)).astype(np.int8)
+LEAST_COUNT = 32  # a pair found less often in a shard gets no rule
+ROUNDS = 4
 SHARD = ("part int, before long, doc_ids array<long>, n_symbols array<int>, n_tokens array<int>, symbols array<int>, "
          "first_rule int, left array<int>, right array<int>, sizes array<int>")
 
 
 class WordEncoder:
-    """Ids of whole texts from a tokenizer that never joins words across white space.
+    """Ids of whole texts from a tokenizer that joins nothing across white space or next to ``MARKS``.
 
     Each distinct word is encoded once and remembered, up to ``CACHED_WORDS``.
     """
@@ -51,32 +55,47 @@ class WordEncoder:
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[int, list[int]] = {}
+        self.known: dict[int, np.ndarray] = {}
         self.border = next((t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special), None)
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
+    def _encode(self, words: list[str]) -> list[np.ndarray]:
         """Encode many words in one call, with a special token between them to tell them apart."""
         if self.border is None or any(self.border in word for word in words):
-            return [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+            return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
         ids = np.array(self.tokenizer.encode(self.border.join(words), add_special_tokens=False).ids, np.int32)
-        return [x[bool(i):].tolist() for i, x in
-                enumerate(np.split(ids, np.flatnonzero(ids == self.tokenizer.token_to_id(self.border))))]
+        cuts = np.flatnonzero(ids == self.tokenizer.token_to_id(self.border)).tolist()
+        return [ids[a + 1:b] for a, b in zip([-1, *cuts], [*cuts, len(ids)])]
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts, ends, by_text = word_spans(data, offsets)
+        """Ids of all texts of a block, and their offsets by text."""
+        kind = KINDS[data]
+        begins = np.ones(len(data), bool)
+        np.not_equal(kind[1:], kind[:-1], out=begins[1:])
+        begins[offsets[offsets < len(data)]] = True
+        starts = np.flatnonzero(begins)
+        ends = np.append(starts[1:], len(data))
+        solid = kind[starts] > 0
+        starts, ends = starts[solid], ends[solid]
         keys, example, word = np.unique(SpanHasher(data)(starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         ids = [self.known.get(key) for key in keys.tolist()]
         new = [i for i, found in enumerate(ids) if found is None]
-        raw = data.tobytes()
         if new:
-            for i, found in zip(new, self._encode([raw[starts[j]:ends[j]].decode() for j in example[new]])):
-                ids[i] = self.known[int(keys[i])] = found
+            raw, first = data.tobytes(), example[new]
+            words = [raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+            for i, key, found in zip(new, keys[new].tolist(), self._encode(words)):
+                ids[i] = self.known[key] = found
         sizes = np.array([len(x) for x in ids], np.int64)
-        flat = np.fromiter((i for x in ids for i in x), np.int32, int(sizes.sum()))
+        flat = np.concatenate([*ids, np.zeros(0, np.int32)])
         at = np.cumsum(sizes) - sizes
-        return runs(flat, at[word], sizes[word]), np.concatenate([[0], np.cumsum(sizes[word])])[by_text]
+        return runs(flat, at[word], sizes[word]), np.concatenate([[0], np.cumsum(sizes[word])])[np.searchsorted(starts, offsets)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for each Python worker, which keeps its words from task to task."""
+    return WordEncoder(tokenizer)
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,16 +195,16 @@ def _shard(part: int, before: int, doc_ids: list[pa.Array], ids: np.ndarray, n_t
 def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> None:
     """Encode every text, add ``end_id``, and write shards in ascending doc_id order to ``path``.
 
-    ``tokenizer`` is the JSON text of a tokenizer that splits at white space.  A
-    null text is empty and has the end id alone; rows without a doc_id come first.
+    ``tokenizer`` is the JSON text of a tokenizer that splits as ``WordEncoder``
+    expects.  A null text is empty and has the end id alone; rows without a doc_id come first.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         first_rule = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         part, before = TaskContext.get().partitionId(), 0
         doc_ids, parts, sizes, held = [], [], [], 0
         for batch in batches:
-            for row, data, offsets in blocks(batch.column("text")):
+            for row, data, offsets in blocks(batch.column("text"), BATCH_BYTES):
                 ids, at = encoder(data, offsets)
                 doc_ids.append(batch.column("doc_id").slice(row, len(at) - 1))
                 parts.append(np.insert(ids, at[1:], end_id))
@@ -202,8 +221,9 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
      .mapInArrow(write, SHARD).write.parquet(path))
 
 
-def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, ids) of every document in the shards; start counts the ids of all documents before it."""
+def _decoded(spark: SparkSession, path: str, answer: Callable[[np.ndarray, np.ndarray], pa.Array], name: str,
+             kind: str) -> DataFrame:
+    """(doc_id, start, n_tokens, name): ``answer`` makes the last column from a shard's ids and their offsets."""
     shards = spark.read.schema(SHARD).parquet(path)
     # one row for each range of the write
     totals = shards.groupBy("part").agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n))
@@ -219,19 +239,25 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                 at = np.concatenate([[0], np.cumsum(array["n_tokens"], dtype=np.int64)])
                 start = at[:-1] + shard["before"].as_py() + shard["offset"].as_py()
                 yield pa.RecordBatch.from_arrays(
-                    [shard["doc_ids"].values, pa.array(start), pa.ListArray.from_arrays(at.astype(np.int32), ids)],
-                    ["doc_id", "start", "ids"])
+                    [shard["doc_ids"].values, pa.array(start), pa.array(np.diff(at)), answer(ids, at)],
+                    ["doc_id", "start", "n_tokens", name])
+
+    schema = f"doc_id long, start long, n_tokens long, {name} {kind}"
+    return shards.join(F.broadcast(offsets), "part").mapInArrow(read, schema)
 
-    return shards.join(F.broadcast(offsets), "part").mapInArrow(read, "doc_id long, start long, ids array<int>")
+
+def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, start, n_tokens, ids) of every document; start counts the ids of all documents before it."""
+    return _decoded(spark, path, lambda ids, at: pa.ListArray.from_arrays(at.astype(np.int32), ids), "ids", "array<int>")
 
 
-def ids_crc32(ids):
-    """Unsigned CRC-32 of ids as little-endian 32-bit numbers (long)."""
-    def run(column: pa.Array) -> pa.Array:
-        flat = column.flatten().to_numpy().astype("<u4")
-        at = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())]).tolist()
-        raw = memoryview(flat.tobytes())
-        return pa.array([zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(at, at[1:])], pa.int64())
+def shard_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32): like ``read_token_shards``, with a checksum in place of the ids.
+
+    The unsigned CRC-32 is that of a document's ids as little-endian 32-bit numbers.
+    """
+    def checksums(ids: np.ndarray, at: np.ndarray) -> pa.Array:
+        raw = memoryview(ids.astype("<u4").tobytes())
+        return pa.array([zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(at.tolist(), at[1:].tolist())], pa.int64())
 
-    run.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, "long")(ids)
+    return _decoded(spark, path, checksums, "ids_crc32", "long")
