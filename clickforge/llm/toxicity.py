@@ -21,12 +21,12 @@ from clickforge.llm.columns import packed, unpacked
 from clickforge.llm.labelled import labelled_sample
 from clickforge.llm.wordhash import LOWER, SpanHasher, blocks, runs, word_spans
 
-EXAMPLES = 3000  # labelled documents of each kind that the index holds at most
+EXAMPLES = 1200  # labelled documents of each kind that the index holds at most
 NEIGHBOURS = 15
 BEGINNINGS = (3, 4, 5, 6, 8)  # bytes
 LEAST_FOUND = 5  # examples a term must occur in
-CLEAR = 16.0  # likelihood ratio from which a term counts as telling
-TERMS = 1000  # the most telling ones make the index
+CLEAR = 24.0  # likelihood ratio from which a term counts as telling
+TERMS = 300  # the most telling ones make the index
 BLOCK = 64
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
