@@ -18,6 +18,23 @@ CONTEXTS_URI = "iglu:com.snowplowanalytics.snowplow/contexts/jsonschema/1-0-1"
 UNSTRUCT_URI = "iglu:com.snowplowanalytics.snowplow/unstruct_event/jsonschema/1-0-0"
 
 
+# Follows the text in strict_json; any number does that real input is unlikely to end with.
+_END = 7261905
+
+
+def strict_json(text: Column) -> Column:
+    """The text as a VARIANT, or null unless all of it is one JSON value.
+
+    ``try_parse_json`` stops after the first value and ignores what follows.  Put
+    first in an array, before a known number, the text must end where its value ends.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END}]")))
+    value = F.transform(F.array(whole), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "int") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        F.try_variant_get(v, "$[0]", "variant")))
+    return F.get(value, F.lit(0))
+
+
 def vtype(v: Column) -> Column:
     """Type name of a variant value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID, OBJECT<..>, ARRAY<..>."""
     return F.schema_of_variant(v)

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# scheme :// authority (host[:port]) path ? query # fragment
-URL_RE = r"^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#:@]+)(?::([0-9]{1,5}))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?\z"
+# scheme :// [user info @] host or [IPv6 address] [: port] path ? query # fragment
+URL_RE = (r"^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#@]*@)?(\[[0-9A-Fa-f:.]+\]|[^/?#:@\[\]]+)(?::([0-9]*))?(?=[/?#]|\z)"
+          r"([^?#]*)(?:\?([^#]*))?(?:#(.*))?\z")
 
 
 def split_url(url: Column, prefix: str) -> list[Column]:
@@ -27,7 +28,7 @@ def split_url(url: Column, prefix: str) -> list[Column]:
     has_fragment = url.contains("#")
     query = F.regexp_extract(url, URL_RE, 5)
     fragment = F.regexp_extract(url, URL_RE, 6)
-    valid_port = explicit.isNull() | explicit.between(0, 65535)
+    valid_port = (port_text == "") | F.coalesce(explicit.between(0, 65535), F.lit(False))
     ok = ok & valid_port & (host != "")
     return [
         F.when(ok, scheme).alias(f"{prefix}scheme"),

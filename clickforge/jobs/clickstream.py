@@ -12,55 +12,22 @@ from pyspark.sql import functions as F
 from clickforge.operators import documents as docs_ops
 from clickforge.operators import envelope, fields, payload, pipeline
 from clickforge.operators.registry import Registry, resolve_schemas as resolve_keys
-from clickforge.functions.jsonfns import iglu_parts
+from clickforge.functions.jsonfns import iglu_parts, strict_json
 from clickforge.settings import DEFAULT_ETL_VERSION, run_clock
 from clickforge.sources.tables import Tables
 
 
-_REGISTRIES: dict[tuple, Registry] = {}
-
-
 def load_registry(spark: SparkSession, folder: str) -> Registry:
-    """The folder's resolved registry, resolved once per session and table version."""
-    import os
+    """The folder's resolved registry, as its tables are now."""
     t = Tables(spark, folder)
-    stamp = tuple(_mtime(os, f"{folder}/{n}.parquet") for n in ("schema_repositories", "schema_documents"))
-    key = (id(spark), folder, stamp)
-    if key not in _REGISTRIES:
-        _REGISTRIES[key] = Registry.load(t.schema_repositories, t.schema_documents)
-    return _REGISTRIES[key]
-
-
-def _mtime(os, path: str):
-    try:
-        return os.stat(path).st_mtime_ns
-    except OSError:
-        return None
-
-
-_PLANS: dict[tuple, DataFrame] = {}
+    return Registry.load(t.schema_repositories, t.schema_documents)
 
 
 def enriched_events(spark: SparkSession, folder: str, as_of=None, v_etl: str = DEFAULT_ETL_VERSION,
                     messages: DataFrame | None = None, registry: Registry | None = None) -> DataFrame:
-    """The shared transform over the folder's tracker messages (or ``messages``).
-
-    The plan over a folder's own tables is built once per session, clock and
-    table version and then reused (a DataFrame is an immutable plan, not data).
-    """
-    import os
-    t = Tables(spark, folder)
-    clock = run_clock(spark, as_of)
-    if messages is None and registry is None:
-        stamp = tuple(_mtime(os, f"{folder}/{n}.parquet")
-                      for n in ("tracker_messages", "schema_repositories", "schema_documents"))
-        key = (id(spark), folder, clock, v_etl, stamp)
-        if key not in _PLANS:
-            _PLANS[key] = pipeline.enrich(t.tracker_messages, load_registry(spark, folder), as_of=clock, v_etl=v_etl)
-        return _PLANS[key]
-    reg = registry or load_registry(spark, folder)
-    src = messages if messages is not None else t.tracker_messages
-    return pipeline.enrich(src, reg, as_of=clock, v_etl=v_etl)
+    """The shared transform over the folder's tracker messages (or ``messages``)."""
+    messages = Tables(spark, folder).tracker_messages if messages is None else messages
+    return pipeline.enrich(messages, registry or load_registry(spark, folder), as_of=run_clock(spark, as_of), v_etl=v_etl)
 
 
 def normalize_envelope(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +86,7 @@ def resolve_schemas(spark: SparkSession, folder: str) -> DataFrame:
     # one pass: per message, its payload schema and the schema of every document of every event
     doc_uris = F.flatten(F.transform(
         F.col("events"),
-        lambda m: F.transform(docs_ops.documents(F.try_parse_json(m["co"]), F.try_parse_json(m["ue_pr"])),
+        lambda m: F.transform(docs_ops.documents(strict_json(m["co"]), strict_json(m["ue_pr"])),
                               lambda d: d["uri"])))
     uris = parsed.select(F.explode(F.concat(F.array(F.col("payload_schema")), doc_uris)).alias("uri"))
     p = iglu_parts(F.col("uri"))

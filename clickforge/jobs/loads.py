@@ -94,7 +94,7 @@ def write_outputs(spark: SparkSession, good: DataFrame, bad: DataFrame, out_root
      .partitionBy("config_id", "load_id").text(bad_root))
     written = spark.read.schema(good.schema).parquet(events_root)
     if register:
-        for r in written.select("target_table_name").distinct().limit(10_000).collect():
+        for r in written.select("target_table_name").distinct().collect():
             name = r["target_table_name"]
             if name:
                 register_table(spark, name, f"{events_root}/target_table_name={name}",

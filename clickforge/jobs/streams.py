@@ -67,7 +67,7 @@ def audited_stream_run(spark: SparkSession, folder: str, out_root: str | None =
         F.col("config_id").cast("bigint"), "environment_name", "target_table_name")
     if config_id is not None:
         streams = streams.filter(F.col("config_id") == config_id)
-    eligible = streams.join(conns, ["config_id", "environment_name"], "inner").limit(10_000).collect()
+    eligible = streams.join(conns, ["config_id", "environment_name"], "inner").collect()
     registry = load_registry(spark, folder)
     history = ledger.frame()
     started = []

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickforge.functions.jsonfns import iglu_parts, is_object, vget, vstring
+from clickforge.functions.jsonfns import iglu_parts, is_object, strict_json, vget, vstring
 from clickforge.operators.envelope import EVENT_KEY
 from clickforge.operators.fields import raw
 
@@ -20,8 +20,8 @@ DOC_TYPE = "struct<kind:string,position:int,uri:string,data:variant>"
 def parsed_wrappers() -> list[Column]:
     """``_co`` and ``_ue``: the two wrapper documents as VARIANT (null when absent or not JSON)."""
     return [
-        F.try_parse_json(raw("co")).alias("_co"),
-        F.try_parse_json(raw("ue_pr")).alias("_ue"),
+        strict_json(raw("co")).alias("_co"),
+        strict_json(raw("ue_pr")).alias("_ue"),
     ]
 
 
@@ -101,7 +101,7 @@ def normalize_nulls(events: DataFrame) -> DataFrame:
     from clickforge.operators.fields import text
     readable = events.filter(F.col("readable"))
     staged = readable.select(
-        *EVENT_KEY, "fields", documents(F.try_parse_json(raw("co")), F.lit(None).cast("variant")).alias("_docs"))
+        *EVENT_KEY, "fields", documents(strict_json(raw("co")), F.lit(None).cast("variant")).alias("_docs"))
     return staged.select(
         *EVENT_KEY,
         text("uid").alias("user_id"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickforge.functions.jsonfns import iglu_parts, vget, vstring
+from clickforge.functions.jsonfns import iglu_parts, strict_json, vget, vstring
 from clickforge.functions.timefns import epoch_ms_to_timestamp
 from clickforge.functions.urlfns import split_url
 from clickforge.operators.envelope import EVENT_KEY, INTEGER_RE
@@ -95,7 +95,7 @@ def event_kind() -> Column:
 
 def unstruct_inner_uri() -> Column:
     """Schema URI of the document inside ``ue_pr``, escapes undone; null when unusable."""
-    ue = F.try_parse_json(raw("ue_pr"))
+    ue = strict_json(raw("ue_pr"))
     return vstring(vget(ue, "$.data"), "$.schema")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickforge.functions.jsonfns import is_string, vget
+from clickforge.functions.jsonfns import is_string, strict_json, vget
 from clickforge.functions.timefns import truncate_seconds
 from clickforge.operators.envelope import MESSAGE_KEY, distinct_messages, integer_text, utf8_text
 
@@ -32,7 +32,7 @@ def parse_payload(raw: DataFrame) -> DataFrame:
         "enqueued_time",
         "partition_key",
         "body",
-        F.try_parse_json(utf8_text(F.col("body"))).alias("_v"),
+        strict_json(utf8_text(F.col("body"))).alias("_v"),
     )
     staged = staged.select(
         "*",

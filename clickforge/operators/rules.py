@@ -14,6 +14,7 @@ rejected when the registry loads, never skipped.
 from __future__ import annotations
 
 import json
+import re
 
 # Keywords that describe a schema but never constrain data.
 ANNOTATIONS = {"$schema", "description", "self", "title", "default", "examples", "$comment", "id", "$id"}
@@ -137,7 +138,8 @@ def compile_sql(schema: dict, x: str, t: str | None = None) -> str:
         item_schema = schema["items"]
         if not isinstance(item_schema, dict):
             raise UnsupportedRule("only a single schema is supported for items")
-        var = f"e{abs(hash(x)) % 100000}"
+        # nested lambdas need names of their own
+        var = f"item{1 + max((int(n) for n in re.findall(r'item([0-9]+)', x)), default=0)}"
         checks.append(f"(NOT {is_arr} OR forall({arr}, {var} -> {compile_sql(item_schema, var)}))")
     if schema.get("required"):
         present = [f"try_variant_get({x}, {sql_path(n)}) IS NOT NULL" for n in schema["required"]]

@@ -215,9 +215,8 @@ def load_window_coverage(load_config: DataFrame, run_ledger: DataFrame, as_of: d
     first = latest.filter(F.col("start_run_timestamp").isNotNull()).groupBy("config_id", "environment_name").agg(
         F.min(local_date(F.col("start_run_timestamp"), tz)).alias("first_day"))
     as_of_day = local_date(ts(as_of), tz)
-    calendar = first.select("config_id", "environment_name",
+    calendar = first.filter(F.col("first_day") < as_of_day).select("config_id", "environment_name",
                             F.explode(F.sequence(F.col("first_day"), F.date_sub(as_of_day, 1))).alias("day"))
-    calendar = calendar.filter(F.col("day") < as_of_day)
     days = covered_days(latest, tz)
     success = days.filter(F.col("last_known_status") == "success").select(
         "config_id", "environment_name", "day").distinct()
@@ -233,16 +232,15 @@ def load_window_coverage(load_config: DataFrame, run_ledger: DataFrame, as_of: d
 
 def layout_columns(layout: str | None) -> list[str] | None:
     """Top-level column names of a Spark DDL column list, or None when it does not parse."""
-    from pyspark.sql.types import DataType, StructType
+    from pyspark.sql.types import StructType
     if layout is None or not layout.strip():
         return None
     try:
-        parsed = DataType.fromDDL(layout)
+        # behind another column only a column list parses, not a type such as struct<...>
+        parsed = StructType.fromDDL(f"first_column int, {layout}")
     except Exception:
         return None
-    if not isinstance(parsed, StructType) or not parsed.fields:
-        return None
-    return [f.name for f in parsed.fields]
+    return [f.name for f in parsed.fields[1:]]
 
 
 def layout_validation(spark: SparkSession, load_config: DataFrame, max_configs: int = 100_000) -> DataFrame:

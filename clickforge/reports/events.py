@@ -142,7 +142,7 @@ def session_chains(good: DataFrame, scratch: str | None = None) -> DataFrame:
     links = links.checkpoint()
     n_links = links.count()
     # state: node -> current ancestor, links followed so far, whether the ancestor has a link
-    state = links.select(F.col("child").alias("node"), F.col("parent").alias("anc"), F.lit(1).alias("depth"))
+    state = links.select(F.col("child").alias("node"), F.col("parent").alias("anc"), F.lit(1).cast("bigint").alias("depth"))
     has_link = links.select(F.col("child").alias("anc"), F.lit(True).alias("open"))
     state = state.join(has_link, "anc", "left").select("node", "anc", "depth", F.coalesce("open", F.lit(False)).alias("open"))
     state = state.checkpoint()
@@ -179,20 +179,28 @@ FLOW_ORDER = ["session_id", "derived_tstamp", "collector_tstamp", *EVENT_KEY]
 
 def _pairs_in_partition(batches):
     """Consecutive screen pairs inside one sorted partition, plus its first and last rows."""
+    last = None
     for pdf in batches:
         if pdf.empty:
             continue
-        sess = pdf["session_id"].to_numpy()
-        scr = pdf["screen"].to_numpy()
         part = int(pdf["_part"].iloc[0])
+        rows = pdf[["session_id", "screen"]]
+        if last is None:
+            yield _edge("first", part, rows.iloc[0])
+        else:
+            rows = pd.concat([last, rows], ignore_index=True)
+        last = rows.iloc[-1:]
+        sess, scr = rows["session_id"].to_numpy(), rows["screen"].to_numpy()
         same = sess[1:] == sess[:-1]
-        pairs = pd.DataFrame({
-            "kind": "pair", "part": part, "session_id": sess[1:][same],
-            "from_screen": scr[:-1][same], "to_screen": scr[1:][same]})
-        edges = pd.DataFrame({
-            "kind": ["first", "last"], "part": [part, part],
-            "session_id": [sess[0], sess[-1]], "from_screen": [scr[0], scr[-1]], "to_screen": [scr[0], scr[-1]]})
-        yield pd.concat([pairs, edges], ignore_index=True)
+        yield pd.DataFrame({"kind": "pair", "part": part, "session_id": sess[1:][same],
+                            "from_screen": scr[:-1][same], "to_screen": scr[1:][same]})
+    if last is not None:
+        yield _edge("last", part, last.iloc[0])
+
+
+def _edge(kind: str, part: int, row) -> pd.DataFrame:
+    return pd.DataFrame({"kind": [kind], "part": [part], "session_id": [row["session_id"]],
+                         "from_screen": [row["screen"]], "to_screen": [row["screen"]]})
 
 
 def page_flow_report(good: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -45,13 +45,11 @@ def read_partition_range(messages: DataFrame, hub: str, partition: str, from_off
     Parquet scan as pushed predicates.
     """
     selected = messages.filter((F.col("hub") == F.lit(hub)) & (F.col("partition") == F.lit(partition)))
-    typed = distinct_messages(selected).select(
-        *MESSAGE_KEY, integer_text(F.col("offset")).alias("offset"),
-        "enqueued_time", "partition_key", "body")
-    if from_offset is not None and from_offset >= 0:
-        typed = typed.filter(F.col("offset") > F.lit(int(from_offset)))
+    if from_offset is not None and from_offset >= 0:  # before the shuffle that finds copies
+        selected = selected.filter(integer_text(F.col("offset")) > F.lit(int(from_offset)))
     elif from_offset is not None and from_offset < -1:
         raise ValueError("from_offset must be -1 (from the start) or a non-negative offset")
+    typed = distinct_messages(selected).withColumn("offset", integer_text(F.col("offset")))
     return typed.select("namespace", "hub", "partition", "sequence_number", "offset",
                         "enqueued_time", "partition_key", "body")
 

@@ -11,7 +11,7 @@ import bruteforce as bf
 from clickforge.jobs import clickstream as cs
 
 IGLU = re.compile(r"iglu:([^/]+)/([^/]+)/([^/]+)/(([0-9]+)-([0-9]+)-([0-9]+))")
-URL = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*)://([^/?#:@]+)(?::([0-9]{1,5}))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?")
+URL = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*)://([^/?#:@]+)(?::([0-9]{1,5}))?((?:/[^?#]*)?)(?:\?([^#]*))?(?:#(.*))?")
 
 
 @pytest.fixture(scope="module")
