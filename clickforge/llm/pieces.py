@@ -26,8 +26,8 @@ from clickforge.llm.wordhash import SpanHasher, blocks, runs, text_array
 SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _HINT_SHIFT = np.uint64(42)
-BATCH_BYTES = 4 << 20
-CACHED_WORDS = 300_000
+BATCH_BYTES = 2 << 20
+CACHED_WORDS = 120_000
 
 
 def _key(text: str) -> int:
