@@ -22,9 +22,11 @@ sizes          array<int>   ids that each rule stands for
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +39,17 @@ from clickforge.llm.wordhash import IS_WORD, SpanHasher, blocks, runs
 
 SHARD_TOKENS = 1 << 20
 BATCH_BYTES = 4 << 20
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_500_000
 MARKS = b'.,;:!?$%&#*"()'  # punctuation that the tokenizer parts from letters
 KINDS = IS_WORD + np.isin(np.arange(256), list(MARKS)).astype(np.int8)
-LEAST_COUNT = 32  # a pair found less often in a shard gets no rule
-ROUNDS = 4
+# letters that are one character in either case
+LATIN = [chr(i) for i in range(0x41, 0x250) if chr(i).isalpha() and len(chr(i).lower()) == 1 and i not in (0xAA, 0xBA)]
+IS_LATIN = re.compile(f"[{''.join(LATIN)}]+").fullmatch
+# byte-level tokenizers write bytes that do not print as the characters from U+0100 on
+BYTE_CHARACTERS = np.arange(256, dtype="<u4")
+BYTE_CHARACTERS[[*range(0x21), *range(0x7F, 0xA1), 0xAD]] = 0x100 + np.arange(68)
+LEAST_COUNT = 24  # a pair found less often in a shard gets no rule
+ROUNDS = 6
 SHARD = ("part int, before long, doc_ids array<long>, n_symbols array<int>, n_tokens array<int>, symbols array<int>, "
          "first_rule int, left array<int>, right array<int>, sizes array<int>")
 
@@ -55,17 +63,50 @@ class WordEncoder:
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[int, np.ndarray] = {}
         self.border = next((t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special), None)
+        probe = [a + b for a, b in zip(LATIN, LATIN[::-1])]
+        self.direct = all(np.array_equal(a, b) for a, b in zip(self._encode(probe), self._encode_latin(probe)))
+        self._forget()
 
-    def _encode(self, words: list[str]) -> list[np.ndarray]:
+    def _forget(self) -> None:
+        """Empty the memory: sorted word hashes, and where in ``ids`` each word's ids lie."""
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.at, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
         """Encode many words in one call, with a special token between them to tell them apart."""
         if self.border is None or any(self.border in word for word in words):
-            return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        ids = np.array(self.tokenizer.encode(self.border.join(words), add_special_tokens=False).ids, np.int32)
-        cuts = np.flatnonzero(ids == self.tokenizer.token_to_id(self.border)).tolist()
+            return [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        ids = self.tokenizer.encode(self.border.join(words), add_special_tokens=False).ids
+        cuts = np.flatnonzero(np.array(ids) == self.tokenizer.token_to_id(self.border)).tolist()
         return [ids[a + 1:b] for a, b in zip([-1, *cuts], [*cuts, len(ids)])]
 
+    def _encode_latin(self, words: list[str]) -> list[list[int]]:
+        """Encode words of Latin letters with the tokenizer's model alone.
+
+        Normalising and splitting only turn such a word to lower case and its bytes into
+        the characters that stand for them; the constructor tests that on every letter.
+        """
+        tokenize = self.tokenizer.model.tokenize
+        raw = np.frombuffer(" ".join(words).lower().encode(), np.uint8)
+        spelt = BYTE_CHARACTERS[raw].tobytes().decode("utf-32-le").split(chr(BYTE_CHARACTERS[32]))
+        return [[token.id for token in tokenize(word)] for word in spelt]
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        latin = [self.direct and IS_LATIN(word) is not None for word in words]
+        found: list = [None] * len(words)
+        for encode, chosen in ((self._encode_latin, True), (self._encode, False)):
+            rows = [i for i, flag in enumerate(latin) if flag is chosen]
+            if rows:
+                for i, ids in zip(rows, encode([words[i] for i in rows])):
+                    found[i] = ids
+        sizes = np.fromiter(map(len, found), np.int32, len(found))
+        place = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, place, keys)
+        self.at = np.insert(self.at, place, len(self.ids) + np.cumsum(sizes, dtype=np.int64) - sizes)
+        self.sizes = np.insert(self.sizes, place, sizes)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
+
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, and their offsets by text."""
         kind = KINDS[data]
@@ -77,19 +118,16 @@ class WordEncoder:
         solid = kind[starts] > 0
         starts, ends = starts[solid], ends[solid]
         keys, example, word = np.unique(SpanHasher(data)(starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        ids = [self.known.get(key) for key in keys.tolist()]
-        new = [i for i, found in enumerate(ids) if found is None]
-        if new:
+        if len(self.keys) > CACHED_WORDS:
+            self._forget()
+        new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
+        if len(new):
             raw, first = data.tobytes(), example[new]
-            words = [raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-            for i, key, found in zip(new, keys[new].tolist(), self._encode(words)):
-                ids[i] = self.known[key] = found
-        sizes = np.array([len(x) for x in ids], np.int64)
-        flat = np.concatenate([*ids, np.zeros(0, np.int32)])
-        at = np.cumsum(sizes) - sizes
-        return runs(flat, at[word], sizes[word]), np.concatenate([[0], np.cumsum(sizes[word])])[np.searchsorted(starts, offsets)]
+            self._learn(keys[new], [raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+        known = np.searchsorted(self.keys, keys)[word]
+        sizes = self.sizes[known]
+        total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        return runs(self.ids, self.at[known], sizes), total[np.searchsorted(starts, offsets)]
 
 
 @lru_cache(maxsize=1)
@@ -105,33 +143,39 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
     and the rules as rows (left, right).  A round replaces all frequent pairs at
     once; where two of them overlap, the first one of a chain wins.
     """
-    symbols, rules, newest = ids.astype(np.int64), np.zeros((0, 2), np.int64), 0
+    symbols, rules, newest = ids.astype(np.int32), np.zeros((0, 2), np.int64), 0
     for _ in range(ROUNDS):
         # only pairs with a symbol of the last round can have become frequent since
-        fresh = symbols >= newest
-        open_ = np.flatnonzero((fresh[:-1] | fresh[1:]) & ~ends[:-1])
-        pairs = symbols[open_] << 32 | symbols[open_ + 1]
+        open_ = ~ends[:-1]
+        if newest:
+            fresh = symbols >= newest
+            open_ &= fresh[:-1] | fresh[1:]
+        open_ = np.flatnonzero(open_)
+        pairs = symbols[open_].astype(np.int64) << 32 | symbols[open_ + 1]
         # coarse counts first, so that few pairs need sorting
-        coarse = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
-        often = np.bincount(coarse, minlength=1 << 18)[coarse] >= LEAST_COUNT
-        open_, pairs = open_[often], pairs[often]
-        ordered = np.sort(pairs)
+        coarse = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).view(np.int64)
+        often = np.flatnonzero((np.bincount(coarse, minlength=1 << 18) >= LEAST_COUNT)[coarse])
+        pairs = pairs[often]
+        order = np.argsort(pairs)
+        ordered = pairs[order]
         first = np.flatnonzero(np.diff(ordered, prepend=-1))
-        codes = ordered[first[np.diff(first, append=len(ordered)) >= LEAST_COUNT]]
+        counts = np.diff(first, append=len(ordered))
+        codes = ordered[first[counts >= LEAST_COUNT]]
         if not len(codes):
             break
-        at = np.minimum(np.searchsorted(codes, pairs), len(codes) - 1)
-        found = codes[at] == pairs
-        hit, place = np.zeros(len(symbols) - 1, bool), np.zeros(len(symbols) - 1, np.int64)
-        hit[open_[found]], place[open_[found]] = True, at[found]
+        kept = np.repeat(counts >= LEAST_COUNT, counts)
+        hit, place = np.zeros(len(symbols) - 1, bool), np.zeros(len(symbols) - 1, np.int32)
+        found = open_[often[order[kept]]]
+        hit[found], place[found] = True, np.repeat(np.arange(len(codes)), counts[counts >= LEAST_COUNT])
         newest = first_rule + len(rules)
         # in a chain of overlapping hits every second one is replaced
-        index = np.arange(len(hit))
-        chain = np.maximum.accumulate(np.where(hit, -1, index))
-        hit &= (index - chain) % 2 == 1
         hits = np.flatnonzero(hit)
-        used, number = np.unique(place[hits], return_inverse=True)
-        symbols[hits] = first_rule + len(rules) + number
+        index = np.arange(len(hits))
+        chain_start = np.maximum.accumulate(np.where(np.diff(hits, prepend=-2) > 1, index, 0))
+        hits = hits[(index - chain_start) % 2 == 0]
+        count = np.bincount(place[hits], minlength=len(codes))
+        used = np.flatnonzero(count)
+        symbols[hits] = first_rule + len(rules) + (np.cumsum(count > 0) - 1)[place[hits]]
         rules = np.concatenate([rules, np.stack([codes[used] >> 32, codes[used] & 0xFFFFFFFF], 1)])
         keep = np.ones(len(symbols), bool)
         keep[hits + 1] = False
