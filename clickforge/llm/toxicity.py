@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 
 from clickforge.llm.columns import packed, unpacked
 from clickforge.llm.labelled import labelled_sample
-from clickforge.llm.wordhash import LOWER, SpanHasher, blocks, runs, word_spans
+from clickforge.llm.wordhash import LOWER, SpanHasher, blocks, word_spans
 
-EXAMPLES = 1200  # labelled documents of each kind that the index holds at most
+EXAMPLES = 3000  # labelled documents of each kind that the index holds at most
 NEIGHBOURS = 15
 BEGINNINGS = (3, 4, 5, 6, 8)  # bytes
 LEAST_FOUND = 5  # examples a term must occur in
-CLEAR = 24.0  # likelihood ratio from which a term counts as telling
-TERMS = 300  # the most telling ones make the index
+CLEAR = 16.0  # likelihood ratio from which a term counts as telling
+TERMS = 1000  # the most telling ones make the index
 BLOCK = 64
+QUERIES = 512  # texts compared at a time
+ROUNDING = 1e-5  # cosines closer than this are ties
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
@@ -90,15 +92,12 @@ class ExampleIndex:
 
     def _build(self, texts: pa.Array) -> None:
         vectors = [part for row, data, offsets in blocks(texts) for part in [self._vectors(data, offsets, row)]]
-        owner, term, weight = (np.concatenate(column) for column in zip(*vectors)) if vectors else ([], [], [])
+        owner, term, weight = (np.concatenate(column) for column in zip(*vectors)) if vectors else np.zeros((3, 0), int)
         n_blocks = len(self.labels) // BLOCK + 1
-        key = term * n_blocks + owner // BLOCK
-        order = np.argsort(key, kind="stable")
-        self.owner, self.weights = owner[order], weight[order]
-        self.at = np.searchsorted(key[order], np.arange(len(self.terms) * n_blocks + 1))
-        self.most = np.zeros(len(self.terms) * n_blocks)
-        np.maximum.at(self.most, key, weight)
-        self.most = self.most.reshape(-1, n_blocks)
+        # the postings of a block side by side, so that many texts can look them up together
+        self.postings = np.zeros((n_blocks, len(self.terms), BLOCK), np.float32)
+        self.postings[owner // BLOCK, term, owner % BLOCK] = weight
+        self.most = self.postings.max(axis=2).T.copy()
         # what the examples without any indexed term say about such texts
         bare = np.bincount(self.labels[~np.isin(np.arange(len(self.labels)), owner)], minlength=2) * self.weight
         self.bare = float((bare[1] + 0.01) / (bare.sum() + 1))
@@ -112,36 +111,52 @@ class ExampleIndex:
         norm = np.sqrt(np.bincount(owner, weight**2, len(offsets) - 1))
         return owner + row, term, weight / norm[owner]
 
-    def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ``NEIGHBOURS`` examples of the highest cosine, and those cosines (earlier examples first in a tie)."""
-        bound = weight @ self.most[term]
-        order = np.argsort(-bound, kind="stable")
-        cosine, least, step = np.zeros(len(self.labels)), 0.0, 16
-        for place in range(0, len(order), step):
-            opened = order[place:place + step]
-            if bound[opened[0]] < max(least, 1e-12):
-                break
-            cell = (term[:, None] * self.most.shape[1] + opened).ravel()
-            sizes = self.at[cell + 1] - self.at[cell]
-            rows = runs(self.owner, self.at[cell], sizes)
-            cosine += np.bincount(rows, runs(self.weights, self.at[cell], sizes) * np.repeat(
-                np.repeat(weight, len(opened)), sizes), len(cosine))
-            if len(cosine) > NEIGHBOURS:
-                least = np.partition(cosine, -NEIGHBOURS)[-NEIGHBOURS] - 1e-9
-        best = np.argsort(-np.round(cosine, 9), kind="stable")[:NEIGHBOURS]
-        best = best[cosine[best] > 0]
-        return best, cosine[best]
+    def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, example, cosine) of the ``NEIGHBOURS`` examples nearest to each row of ``queries``.
+
+        Earlier examples come first in a tie.  Every query opens its most promising
+        block, and then each block that could hold an example nearer than those found.
+        """
+        bound = queries @ self.most
+        cosine = np.zeros((len(queries), len(self.postings), BLOCK), np.float32)
+        first = bound.argmax(axis=1)
+        opened = first[:, None] == np.arange(bound.shape[1])
+        self._open(queries, opened, cosine)
+        least = np.partition(cosine[np.arange(len(queries)), first], -NEIGHBOURS, axis=1)[:, -NEIGHBOURS]
+        self._open(queries, (bound > 0) & (bound >= least[:, None] - ROUNDING) & ~opened, cosine)
+        cosine = cosine.reshape(len(queries), -1)
+        least = np.partition(cosine, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS]
+        query, example = np.nonzero((cosine > 0) & (cosine >= least[:, None] - ROUNDING))
+        found = cosine[query, example].astype(float)
+        order = np.lexsort((example, -np.round(found / ROUNDING), query))
+        query, example, found = query[order], example[order], found[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        return tuple(column[place < NEIGHBOURS] for column in (query, example, found))
+
+    def _open(self, queries: np.ndarray, wanted: np.ndarray, cosine: np.ndarray) -> None:
+        for block in np.flatnonzero(wanted.any(axis=0)):
+            rows = np.flatnonzero(wanted[:, block])
+            cosine[rows, block] = queries[rows] @ self.postings[block]
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
         """Toxicity of each text (0 to 1), and the doc_ids of the examples behind it."""
         owner, term, weight = self._vectors(data, offsets)
         scores, evidence = np.full(len(offsets) - 1, self.bare), [[] for _ in range(len(offsets) - 1)]
-        for a, b in zip(cut := np.flatnonzero(np.diff(owner, prepend=-1)), np.append(cut[1:], len(owner))):
-            rows, cosine = self.nearest(term[a:b], weight[a:b])
-            if len(rows):
-                votes = cosine**2 * self.weight[self.labels[rows]]
-                scores[owner[a]] = votes @ self.labels[rows] / votes.sum()
-                evidence[owner[a]] = self.doc_ids[rows].tolist()
+        texts, row = np.unique(owner, return_inverse=True)
+        for start in range(0, len(texts), QUERIES):
+            own = slice(*np.searchsorted(row, [start, start + QUERIES]))
+            queries = np.zeros((min(QUERIES, len(texts) - start), len(self.terms)), np.float32)
+            queries[row[own] - start, term[own]] = weight[own]
+            query, example, cosine = self.nearest(queries)
+            votes = cosine**2 * self.weight[self.labels[example]]
+            total = np.bincount(query, votes, len(queries))
+            toxic = np.bincount(query, votes * self.labels[example], len(queries))
+            found = np.flatnonzero(total)
+            scores[texts[start + found]] = toxic[found] / total[found]
+            cuts = np.searchsorted(query, np.arange(len(queries) + 1)).tolist()
+            doc_ids = self.doc_ids[example].tolist()
+            for text, a, b in zip(texts[start:start + QUERIES].tolist(), cuts, cuts[1:]):
+                evidence[text] = doc_ids[a:b]
         return scores, evidence
 
 
