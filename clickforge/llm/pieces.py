@@ -311,8 +311,10 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            ids = encode_array(column, _encoder(model))
-            yield pa.StructArray.from_arrays([ids, decode_array(ids, _encoder(model).vocabulary)], ["ids", "decoded"])
+            # a few texts at a time, since ids take more room than text
+            for row, _, offsets in blocks(column, BATCH_BYTES):
+                ids = encode_array(column.slice(row, len(offsets) - 1), _encoder(model))
+                yield pa.StructArray.from_arrays([ids, decode_array(ids, _encoder(model).vocabulary)], ["ids", "decoded"])
 
     found = F.arrow_udf(run, "ids array<int>, decoded string")(F.col("text"))
     return unpacked(packed(docs, found=found), docs.columns, piece_ids=F.col("found.ids"), decoded=F.col("found.decoded"))
