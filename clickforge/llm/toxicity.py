@@ -67,19 +67,22 @@ class ExampleIndex:
     """
 
     def __init__(self, texts: pa.Array, doc_ids: np.ndarray, labels: np.ndarray, counts: np.ndarray):
-        owners, values = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        owners, values = [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
         for row, data, offsets in blocks(texts):
             owner, value = terms(data, offsets)
-            owners.append(owner + row)
-            values.append(value)
+            # a term counts once for each text, so repeats need not be held
+            order = np.lexsort((value, owner))
+            owner, value = owner[order], value[order]
+            new = (np.diff(value, prepend=value[:1] ^ np.uint64(1)) != 0) | (np.diff(owner, prepend=-1) != 0)
+            owners.append((owner[new] + row).astype(np.int32))
+            values.append(value[new])
         owner, value = np.concatenate(owners), np.concatenate(values)
+        del owners, values
         total = np.maximum(1, np.bincount(labels, minlength=2))
         self.weight = counts / total
-        order = np.lexsort((owner, value))
+        order = np.argsort(value, kind="stable")
         owner, value = owner[order], value[order]
-        new = np.ones(len(value), bool)
-        new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
-        owner, value = owner[new], value[new]
+        del order
         begin = np.flatnonzero(np.diff(value, prepend=value[:1] ^ np.uint64(1)))
         toxic = np.add.reduceat(labels[owner], begin) if len(begin) else begin
         found = np.diff(begin, append=len(value))
