@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import functions as F
 from rows import documents, frame
 
@@ -31,6 +34,28 @@ def test_licenses_are_found_in_any_spelling(spark):
     assert {(r["doc_id"], r["license"], r["kind"]) for r in got} == {(0, "MIT", "notice"), (1, "CC-BY-NC-4.0", "notice")}
 
 
+def test_full_texts_are_found_in_any_printing(spark):
+    folder = resources.files("clickforge.llm").joinpath("license_texts")
+    texts = {f.name.removesuffix(".txt"): f.read_text() for f in folder.iterdir() if f.name not in ("names.txt", "notices.txt")}
+    assert {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(texts)
+    apache, gpl = texts["Apache-2.0"], texts["GPL-2.0"]
+    cases = [*texts.items(),
+             ("Apache-2.0", re.sub(r"(?<=\S)\n(?=[^\n])", " ", apache)),  # one line for each paragraph
+             ("Apache-2.0", apache[:apache.index("APPENDIX")]),
+             ("GPL-2.0", gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301",
+                                     "59 Temple Place, Suite 330, Boston, MA  02111-1307"))]
+    found = scan_licenses(frame(spark, [(i, text, "", "", 0) for i, (_, text) in enumerate(cases)])).where("kind = 'text'")
+    assert {(r["doc_id"], r["license"]) for r in found.collect()} == {(i, name) for i, (name, _) in enumerate(cases)}
+
+
+def test_every_licence_has_notices(spark):
+    notices = {"SPDX-License-Identifier: AGPL-3.0-or-later": "AGPL-3.0", "// SPDX-License-Identifier: LGPL-2.1-only": "LGPL-2.1",
+               "This library is distributed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+               "Licensed under the Mozilla Public License 2.0": "MPL-2.0", "Released under the ISC licence.": "ISC"}
+    found = scan_licenses(frame(spark, [(i, text, "", "", 0) for i, text in enumerate(notices)])).collect()
+    assert {(r["doc_id"], r["license"], r["kind"]) for r in found} == {(i, n, "notice") for i, n in enumerate(notices.values())}
+
+
 def test_classifiers_learn_and_score_odd_rows(spark):
     prose = "the river runs past the old mill and on to the sea number %d"
     rows = [(i, prose % i + (" you zorgling fool" if i % 2 else ""), "", "", 0) for i in range(80)]
