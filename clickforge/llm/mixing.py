@@ -67,26 +67,27 @@ def schedule(spark, targets: Sequence[int], block_words: int) -> DataFrame:
     return slots.join(before, ["place", "part"]).select(F.col("id").alias("slot"), "place", turn.alias("turn"))
 
 
-def word_positions(sized: DataFrame) -> DataFrame:
+def word_positions(sized: DataFrame, ids: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Add ``start``: the words before each document in its source's shuffled order.
 
-    Each source is dealt into groups by a hash of doc_id; running sums over the
-    groups and inside each group replace one long running sum over the source.
+    Each source is dealt into groups by a hash of the first of ``ids`` that is not
+    null; running sums over the groups and inside each group replace one long
+    running sum over the source.
     """
-    order = F.xxhash64("doc_id", F.lit("mix"))
+    order = F.xxhash64(F.coalesce(*ids), F.lit("mix"))
     counts = sized.groupBy("place").agg(F.ceil(F.count("*") / GROUP).alias("n_parts"))
     dealt = (sized.join(counts, "place").withColumn("order", order)
              .withColumn("part", F.pmod(F.col("order"), F.col("n_parts"))))
     before = (dealt.groupBy("place", "part").agg(F.sum("size").alias("n"))
               .withColumn("before", F.sum("n").over(W.partitionBy("place").orderBy("part")) - F.col("n")))
-    running = F.sum("size").over(W.partitionBy("place", "part").orderBy("order", "doc_id", "size")
+    running = F.sum("size").over(W.partitionBy("place", "part").orderBy("order", *ids, "size")
                                  .rowsBetween(W.unboundedPreceding, 0))
     return (dealt.join(before.drop("n"), ["place", "part"])
             .withColumn("start", F.col("before") + running - F.col("size")).drop("order", "part", "n_parts", "before"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-                block_words: int = BLOCK_WORDS) -> DataFrame:
+                block_words: int = BLOCK_WORDS, key: str = "doc_id") -> DataFrame:
     """Plan a mix: one row per document and slot that takes words of it.
 
     Returns doc_id, source, size, source_size, target (words its source gives),
@@ -95,11 +96,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     a null or blank text.  Blocks of one source are equally long, close to
     ``block_words``, and add up to its target, rounded.  Documents without a
     source form a source of their own.  The plan depends on nothing but the rows.
+    Where doc_ids repeat or are null, ``key`` can name a column that tells the rows
+    apart; the plan then has it too.
     The sources' totals, one row each, pass through the driver.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    sized = docs.select("doc_id", "source", n_words(F.col("text")).alias("size")).checkpoint()
+    ids = list(dict.fromkeys(["doc_id", key]))
+    sized = docs.select(*ids, "source", n_words(F.col("text")).alias("size")).checkpoint()
     totals = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = source_targets(totals, weights, share, most)
     names = list(targets)
@@ -110,7 +114,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         [(i, name, totals[name], float(targets[name]), rounded[i], turns[i]) for i, name in enumerate(names)],
         "place int, source string, source_size long, target double, words long, turns long")
     placed = sized.alias("d").join(F.broadcast(sources).alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-    placed = word_positions(placed.select("doc_id", "d.source", "size", "place", "source_size", "target", "words", "turns"))
+    placed = word_positions(placed.select(*ids, "d.source", "size", "place", "source_size", "target", "words", "turns"), ids)
     # word x of a source's line is in its block k = ((x + 1) * turns - 1) div words, which begins at k * words div turns
     copies = placed.withColumn("copy", F.explode_outer(F.expr(
         "if(size > 0 and start < words, sequence(0L, (words - start - 1) div source_size), null)")))
@@ -121,11 +125,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
               .withColumn("first", F.expr("greatest(a, (cast(turn as decimal(20)) * words) div turns)"))
               .withColumn("last", F.expr("least(b, (cast(turn + 1 as decimal(20)) * words) div turns)")))
     return (blocks.join(slots, ["place", "turn"], "left")
-            .select("doc_id", "source", "size", "source_size", "target", "slot", "copy",
+            .select(*ids, "source", "size", "source_size", "target", "slot", "copy",
                     F.expr("first - a").alias("first_word"), F.expr("coalesce(last - first, 0L)").alias("n_words")))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of a mix, whole: each as often as the mix takes its first word, with the columns of ``docs``."""
-    plan = mix_sources(docs, **options).where("first_word = 0").select(F.col("doc_id").alias("id"))
-    return unpacked(packed(docs, doc_id=F.col("doc_id")).join(plan, F.col("doc_id").eqNullSafe(F.col("id"))), docs.columns)
+def mixed_documents(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+    """The documents of a mix, whole: each as often as the mix takes its first word, with the columns of ``docs``.
+
+    ``key`` names a column whose values are all different.
+    """
+    plan = mix_sources(docs, key=key, **options).where("first_word = 0").select(F.col(key).alias("id"))
+    return unpacked(packed(docs, key=F.col(key)).join(plan, F.col("key").eqNullSafe(F.col("id"))), docs.columns)

@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, folder) and returns a DataFrame.  ``run`` writes
 what a stage returns as Parquet in the cluster's shared folder, and the next one
 reads it from there, so a lost executor repeats one stage's tasks at most.
+
+The first stage gives each row a key of its own, ``ROW``.  Later stages tell rows
+apart by it, since doc_ids may repeat or be null.
 """
 
 from __future__ import annotations
@@ -20,12 +23,14 @@ from clickforge.session import scratch_path
 from clickforge.sources.tables import read_table
 
 TOXIC = 0.5  # score from which a document is rejected
+ROW = "corpus_row"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that resemble clean labelled examples more than toxic ones."""
+    """Documents that resemble clean labelled examples more than toxic ones, each with its key."""
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    return score_toxicity(docs, fit_toxicity(docs, labels)).where(F.col("toxicity") < TOXIC).select(docs.columns)
+    clean = score_toxicity(docs, fit_toxicity(docs, labels)).where(F.col("toxicity") < TOXIC)
+    return clean.select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,14 +40,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near duplicates (sets of five-word shingles alike by 0.8)."""
-    dropped = near_duplicates(docs, percent=80, words=5).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The document of smallest doc_id in each group of near duplicates (sets of five-word shingles alike by 0.8)."""
+    groups = near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text"), percent=80, words=5)
+    members = groups.select(F.col("doc_id").alias(ROW), "component_id").join(docs.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first")
+    kept = members.groupBy("component_id").agg(first).select(f"first.{ROW}")
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as a mix of all sources to target weights takes them."""
-    return mixed_documents(docs)
+    return mixed_documents(docs, key=ROW)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
