@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickforge.llm.jobs import model_file
+from clickforge.llm.jobs import LEAST_SCORE, model_file
 from clickforge.llm.line_dedup import drop_shared_lines
 from clickforge.llm.mixing import mixed_documents
 from clickforge.llm.near_duplicates import near_duplicates
@@ -22,14 +22,13 @@ from clickforge.llm.toxicity import fit_toxicity, score_toxicity
 from clickforge.session import scratch_path
 from clickforge.sources.tables import read_table
 
-TOXIC = 0.5  # score from which a document is rejected
 ROW = "corpus_row"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that resemble clean labelled examples more than toxic ones, each with its key."""
+    """Documents that are not predicted toxic, each with its key."""
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    clean = score_toxicity(docs, fit_toxicity(docs, labels)).where(F.col("toxicity") < TOXIC)
+    clean = score_toxicity(docs, fit_toxicity(docs, labels)).where(F.col("toxicity") < LEAST_SCORE)
     return clean.select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
 
 

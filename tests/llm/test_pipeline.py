@@ -33,3 +33,11 @@ def test_mix_takes_rows_not_doc_ids(spark):
     rows = [(None if i % 2 else 7, f"{RIVER} {i}", "en", "ab"[i % 3 == 0], i) for i in range(40)]
     mixed = mix(spark, frame(spark, rows).withColumn(ROW, F.col("n_chars")), "").collect()
     assert mixed and max(Counter(r[ROW] for r in mixed).values()) <= 2
+
+
+def test_documents_predicted_toxic_are_rejected(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("corpus_pipeline.fit_toxicity", lambda docs, labels: None)
+    monkeypatch.setattr("corpus_pipeline.score_toxicity", lambda docs, index: docs.withColumn("toxicity", F.col("n_chars") / 100))
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic long").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = frame(spark, [(score, RIVER, "en", "a", score) for score in (0, 29, 30, 40, 60)])
+    assert {r["doc_id"] for r in drop_toxic(spark, docs, str(tmp_path)).collect()} == {0, 29}
