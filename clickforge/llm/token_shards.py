@@ -49,7 +49,6 @@ IS_LATIN = re.compile(f"[{''.join(LATIN)}]+").fullmatch
 BYTE_CHARACTERS = np.arange(256, dtype="<u4")
 BYTE_CHARACTERS[[*range(0x21), *range(0x7F, 0xA1), 0xAD]] = 0x100 + np.arange(68)
 LEAST_COUNT = 24  # a pair found less often in a shard gets no rule
-ROUNDS = 6
 SHARD = ("part int, before long, doc_ids array<long>, n_symbols array<int>, n_tokens array<int>, symbols array<int>, "
          "first_rule int, left array<int>, right array<int>, sizes array<int>")
 
@@ -137,14 +136,14 @@ def _encoder(tokenizer: str) -> WordEncoder:
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Replace frequent pairs until few are left.
+    """Replace frequent pairs until none is left.
 
     ``ends`` marks each document's last id.  Returns the symbols, their marks,
     and the rules as rows (left, right).  A round replaces all frequent pairs at
     once; where two of them overlap, the first one of a chain wins.
     """
     symbols, rules, newest = ids.astype(np.int32), np.zeros((0, 2), np.int64), 0
-    for _ in range(ROUNDS):
+    while True:
         # only pairs with a symbol of the last round can have become frequent since
         open_ = ~ends[:-1]
         if newest:

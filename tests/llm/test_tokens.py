@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 from rows import documents, frame
 
 from clickforge.llm.pieces import encode_documents
-from clickforge.llm.token_shards import read_span, read_token_shards, shard_checksums, write_token_shards
+from clickforge.llm.token_shards import LEAST_COUNT, compress, expand, read_span, read_token_shards, shard_checksums, write_token_shards
 
 
 def model(name):
@@ -42,3 +43,14 @@ def test_shards_give_back_the_librarys_ids(spark, scratch):
     flat = [i for x in ids[first:first + len(shard["doc_ids"])] for i in x]
     for start, stop in ((0, 1), (5, 40), (len(flat) - 3, len(flat))):
         assert read_span(shard, start, stop).tolist() == flat[start:stop]
+
+
+def test_no_frequent_pair_is_left():
+    passage = np.random.default_rng(1).integers(0, 5000, 700)
+    ids = np.tile(passage, 200)
+    ends = np.zeros(len(ids), bool)
+    ends[-1] = True
+    symbols, _, rules = compress(ids, ends, 5000)
+    pairs = Counter(zip(symbols[:-1].tolist(), symbols[1:].tolist()))
+    assert max(pairs.values(), default=0) < LEAST_COUNT
+    assert np.array_equal(expand(symbols, rules[:, 0], rules[:, 1], 5000), ids)
