@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickforge.llm import byte_pairs
 from clickforge.llm.licenses import scan_licenses
 from clickforge.llm.line_dedup import drop_shared_lines
 from clickforge.llm.line_quality import clean_lines
@@ -106,3 +107,13 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "token-shards")
     write_token_shards(read_table(spark, folder, "documents"), path, model_file("word_bpe_49k.json").read_text())
     return shard_checksums(spark, path)
+
+
+def byte_pair_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE ids of every document, as digests of the ids and of the bytes they decode to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    encoded = byte_pairs.encode_documents(docs, model_file("byte_bpe_multi_50k.tiktoken").read_bytes())
+    return encoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

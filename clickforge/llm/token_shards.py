@@ -40,8 +40,10 @@ from clickforge.llm.wordhash import IS_WORD, SpanHasher, blocks, runs
 SHARD_TOKENS = 1 << 20
 BATCH_BYTES = 4 << 20
 CACHED_WORDS = 1_500_000
-MARKS = b'.,;:!?$%&#*"()'  # punctuation that the tokenizer parts from letters
-KINDS = IS_WORD + np.isin(np.arange(256), list(MARKS)).astype(np.int8)
+# white space 0, other bytes 1, punctuation 2, ASCII letters and digits 3; the tokenizer always parts 2 from 3
+MARKS, SPACE = b'.,;:!?$%&#*"()', ~IS_WORD
+LETTERS = np.array([chr(i).isalnum() and i < 128 for i in range(256)])
+KINDS = np.select([SPACE, np.isin(np.arange(256), list(MARKS)), LETTERS], [0, 2, 3], 1).astype(np.int8)
 # letters that are one character in either case
 LATIN = [chr(i) for i in range(0x41, 0x250) if chr(i).isalpha() and len(chr(i).lower()) == 1 and i not in (0xAA, 0xBA)]
 IS_LATIN = re.compile(f"[{''.join(LATIN)}]+").fullmatch
@@ -54,7 +56,9 @@ SHARD = ("part int, before long, doc_ids array<long>, n_symbols array<int>, n_to
 
 
 class WordEncoder:
-    """Ids of whole texts from a tokenizer that joins nothing across white space or next to ``MARKS``.
+    """Ids of whole texts from a tokenizer that joins nothing across white space, or letters with ``MARKS``.
+
+    Runs of punctuation stay whole.
 
     Each distinct word is encoded once and remembered, up to ``CACHED_WORDS``.
     """
@@ -110,7 +114,8 @@ class WordEncoder:
         """Ids of all texts of a block, and their offsets by text."""
         kind = KINDS[data]
         begins = np.ones(len(data), bool)
-        np.not_equal(kind[1:], kind[:-1], out=begins[1:])
+        begins[1:] = (kind[1:] > 0) != (kind[:-1] > 0)
+        begins[1:] |= kind[1:] + kind[:-1] == 5
         begins[offsets[offsets < len(data)]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))

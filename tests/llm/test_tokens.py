@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -10,7 +11,8 @@ import numpy as np
 from rows import documents, frame
 
 from clickforge.llm.pieces import encode_documents
-from clickforge.llm.token_shards import LEAST_COUNT, compress, expand, read_span, read_token_shards, shard_checksums, write_token_shards
+from clickforge.llm.token_shards import (
+    LEAST_COUNT, WordEncoder, compress, expand, read_span, read_token_shards, shard_checksums, write_token_shards)
 
 
 def model(name):
@@ -45,6 +47,18 @@ def test_shards_give_back_the_librarys_ids(spark, scratch):
         assert read_span(shard, start, stop).tolist() == flat[start:stop]
 
 
+def test_ids_of_mixed_punctuation_equal_the_library():
+    from tokenizers import Tokenizer
+    own, rng = open(model("word_bpe_49k.json")).read(), random.Random(6)
+    bits = ["x", "Ab", "7", "é", "漢", "a\u0308", " ", "\n", *'.,;:!?$%&#*"()=</>-_\'—«»€…🙂']
+    texts = ["x != y", "/* a */", '<a href="/x">', "".join(chr(i) for i in range(1, 128)),
+             *("".join(rng.choice(bits) for _ in range(rng.randrange(1, 12))) for _ in range(6000))]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    ids, at = WordEncoder(own)(data, np.cumsum([0, *(len(text.encode()) for text in texts)]))
+    library = Tokenizer.from_str(own).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [x.ids for x in library]
+
+
 def test_no_frequent_pair_is_left():
     passage = np.random.default_rng(1).integers(0, 5000, 700)
     ids = np.tile(passage, 200)
