@@ -155,9 +155,9 @@ def plan_scheduled_load(spark: SparkSession, folder: str, ledger_path: str | Non
                         group_id: int | None = None, env: str | None = None) -> DataFrame:
     """Scheduler answer for every (group, environment), or for one: code, next run and its connection.
 
-    The planned runs are appended to the ledger as 'running'.  A chosen config
-    without a connection is an error for that pair, which then gives no row.
-    Naming a group and environment without configs raises ParameterError.
+    The planned runs are appended to the ledger as 'running'.  A pair whose
+    chosen config has no connection gives no row; asked for alone, it raises
+    UnknownConfig.  Naming a group and environment without configs raises ParameterError.
     """
     t = Tables(spark, folder)
     if group_id is not None or env is not None:
@@ -172,6 +172,8 @@ def plan_scheduled_load(spark: SparkSession, folder: str, ledger_path: str | Non
     planned = audit.plan_runs(t.load_config, history, as_of, tz=tz)
     chosen = choice.filter(F.col("code") == "0").select("config_id", "environment_name")
     to_open = _with_connection(planned.join(chosen, ["config_id", "environment_name"], "left_semi"), conns)
+    if group_id is not None and env is not None and not chosen.isEmpty() and to_open.isEmpty():
+        raise audit.UnknownConfig(f"no connection for the next load of group {group_id} in environment {env!r}")
     opened = ledger.append(to_open.select(*planned.columns))
     answer = choice.join(opened, ["config_id", "environment_name"], "left").join(
         conns, ["config_id", "environment_name"], "left")

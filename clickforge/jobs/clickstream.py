@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickforge.operators import documents as docs_ops
-from clickforge.operators import envelope, fields, payload, pipeline
+from clickforge.operators import copies, envelope, fields, payload, pipeline
 from clickforge.operators.registry import Registry, resolve_schemas as resolve_keys
 from clickforge.functions.jsonfns import iglu_parts, strict_json
+from clickforge.session import scratch_path
 from clickforge.settings import DEFAULT_ETL_VERSION, run_clock
 from clickforge.sources.tables import Tables
 
@@ -24,10 +25,12 @@ def load_registry(spark: SparkSession, folder: str) -> Registry:
 
 
 def enriched_events(spark: SparkSession, folder: str, as_of=None, v_etl: str = DEFAULT_ETL_VERSION,
-                    messages: DataFrame | None = None, registry: Registry | None = None) -> DataFrame:
+                    messages: DataFrame | None = None, registry: Registry | None = None,
+                    keep_empty: bool = False) -> DataFrame:
     """The shared transform over the folder's tracker messages (or ``messages``)."""
     messages = Tables(spark, folder).tracker_messages if messages is None else messages
-    return pipeline.enrich(messages, registry or load_registry(spark, folder), as_of=run_clock(spark, as_of), v_etl=v_etl)
+    return pipeline.enrich(messages, registry or load_registry(spark, folder), as_of=run_clock(spark, as_of), v_etl=v_etl,
+                           keep_empty=keep_empty)
 
 
 def normalize_envelope(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +110,7 @@ def validate_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_good_bad(spark: SparkSession, folder: str) -> DataFrame:
     """Per message: number of events, good events and bad rows."""
-    return pipeline.split_good_bad(enriched_events(spark, folder))
+    return pipeline.split_good_bad(enriched_events(spark, folder, keep_empty=True))
 
 
 def flatten_tracker_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,3 +137,15 @@ def registry_rule_report(spark: SparkSession, folder: str) -> DataFrame:
     from clickforge.operators.registry import registry_rule_report as report
     t = Tables(spark, folder)
     return report(spark, t.schema_repositories, t.schema_documents)
+
+
+def publish_distinct_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write and return the event table to count from: every good event once, however often it was sent.
+
+    ``n_copies`` says how often that was.  Events that share an id but differ in
+    content all stay; ``n_same_id`` counts them.  ``out`` is a new folder.
+    """
+    merged, out = scratch_path(spark, "merged-events"), out or scratch_path(spark, "distinct-events")
+    copies.first_copies(enriched_events(spark, folder)).write.parquet(merged)
+    copies.count_same_ids(spark.read.parquet(merged)).write.parquet(out)
+    return spark.read.parquet(out)

@@ -85,7 +85,7 @@ def custom_event_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_version_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and good/bad events per hub and payload schema version."""
-    return rep.payload_version_mix(enriched_events(spark, folder))
+    return rep.payload_version_mix(enriched_events(spark, folder, keep_empty=True))
 
 
 def tracker_release_quality(spark: SparkSession, folder: str) -> DataFrame:

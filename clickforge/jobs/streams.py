@@ -20,6 +20,7 @@ from clickforge.plans.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, conform
 from clickforge.reports.events import partition_summary
 from clickforge.session import checkpoint_root, scratch_path
 from clickforge.settings import run_clock
+from clickforge.sinks.writers import is_table_name
 from clickforge.sources.tables import Tables, table_path
 from clickforge.streaming import ingest, monitor, progress
 
@@ -70,6 +71,7 @@ def audited_stream_run(spark: SparkSession, folder: str, out_root: str | None =
     eligible = streams.join(conns, ["config_id", "environment_name"], "inner").collect()
     registry = load_registry(spark, folder)
     history = ledger.frame()
+    schema = pipeline.flatten_tracker_events(enriched_events(spark, folder, registry=registry)).schema.add("load_id", "string")
     started = []
     # every config's stream runs at the same time, each with its own checkpoint and output
     for cfg in eligible:
@@ -78,22 +80,24 @@ def audited_stream_run(spark: SparkSession, folder: str, out_root: str | None =
         opened = ledger.append(planned)
         root = f"{out_root}/config_id={cfg['config_id']}"
         checkpoint = f"{root}/_checkpoint"
+        batches: list[int] = []
+        target = cfg["target_table_name"]
         q = ingest.ingest_tracker_stream(
             spark, table_path(folder, "tracker_messages"), registry, root, checkpoint, as_of=as_of,
-            hub_filter=(cfg["event_namespace"], cfg["event_hub"]), query_name=f"ingest_cfg{cfg['config_id']}")
-        started.append((opened, root, checkpoint, q))
+            hub_filter=(cfg["event_namespace"], cfg["event_hub"]), query_name=f"ingest_cfg{cfg['config_id']}",
+            target_table=target if is_table_name(target) else None, on_batch=batches.append)
+        started.append((opened, root, checkpoint, q, batches))
     closed = []
-    for opened, root, checkpoint, q in started:
+    for opened, root, checkpoint, q, batches in started:
         q.awaitTermination()
-        qid = ingest.query_id(spark, checkpoint)
-        loads = [f"{qid}-{b}" for b in ingest.batch_ids(q)]
-        try:
-            written = spark.read.parquet(ingest.events_path(root)).filter(F.col("load_id").isin(*loads))
+        if batches:
+            # the batches of one run follow each other; their numbers end the load ids
+            number = F.substring_index("load_id", "-", -1).cast("long")
+            written = ingest.read_events(spark, root, schema).filter(
+                F.col("load_id").startswith(ingest.query_id(spark, checkpoint)) & number.between(min(batches), max(batches)))
             stats = written.agg(F.count(F.lit(1)).alias("n"), F.min("collector_tstamp").alias("lo"),
                                 F.max("collector_tstamp").alias("hi"))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
+        else:
             stats = spark.createDataFrame([(0, None, None)], "n bigint, lo timestamp, hi timestamp")
         closing = opened.crossJoin(stats).select(
             *[c for c in LEDGER_COLUMNS if c not in (
@@ -111,7 +115,6 @@ def audited_stream_run(spark: SparkSession, folder: str, out_root: str | None =
     return out
 
 
-
 def live_event_rate(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Good events, bad rows and users per app and minute, from a stream over the tracker table."""
     out_root = out_root or scratch_path(spark, "live-rate")

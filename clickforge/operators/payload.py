@@ -66,17 +66,18 @@ def parse_payload(raw: DataFrame) -> DataFrame:
     )
 
 
-def explode_events(parsed: DataFrame) -> DataFrame:
-    """One row per event of readable messages, one failure row per unreadable message."""
-    slots = F.when(F.col("readable"), F.col("events")).otherwise(
-        F.array(F.lit(None).cast("map<string,string>")))
+def explode_events(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per event of readable messages, one failure row per unreadable message.
+
+    With ``keep_empty``, a readable message without events gives one row without an event_index.
+    """
+    events = F.col("events")
+    if keep_empty:
+        events = F.when(F.size("events") > 0, events)
+    slots = F.coalesce(F.when(F.col("readable"), events), F.array(F.lit(None).cast("map<string,string>")))
     cols = [c for c in parsed.columns if c != "events"]
     exploded = parsed.select(*cols, F.posexplode(slots).alias("_pos", "fields"))
-    return exploded.select(
-        *[c for c in cols],
-        F.when(F.col("readable"), F.col("_pos")).cast("int").alias("event_index"),
-        "fields",
-    )
+    return exploded.select(*cols, F.when(F.col("fields").isNotNull(), F.col("_pos")).cast("int").alias("event_index"), "fields")
 
 
 def explode_payload(raw: DataFrame) -> DataFrame:

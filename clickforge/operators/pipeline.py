@@ -46,13 +46,15 @@ def stamp_etl(as_of=None, v_etl: str = DEFAULT_ETL_VERSION) -> list:
     return [F.lit(COLLECTOR_NAME).alias("v_collector"), F.lit(v_etl).alias("v_etl"), as_of_col.alias("etl_tstamp")]
 
 
-def enrich(raw: DataFrame, registry: Registry, as_of=None, v_etl: str = DEFAULT_ETL_VERSION) -> DataFrame:
+def enrich(raw: DataFrame, registry: Registry, as_of=None, v_etl: str = DEFAULT_ETL_VERSION,
+           keep_empty: bool = False) -> DataFrame:
     """All per-event columns: envelope, mapped fields, kind, times, documents and error codes.
 
     Unreadable messages appear once with ``event_index`` null and the single
-    code ``body_unreadable``.
+    code ``body_unreadable``.  Only for ``message_counts``, ``keep_empty`` also
+    keeps a row for each readable message without events.
     """
-    events = explode_events(parse_payload(raw))
+    events = explode_events(parse_payload(raw), keep_empty)
     base = [c for c in events.columns]
     staged = events.select(*base, *parsed_wrappers(), event_kind().alias("_kind"))
     staged = staged.select(
@@ -122,15 +124,16 @@ def format_bad_rows(enriched: DataFrame, as_of=None, extra: tuple[str, ...] = ()
     )
 
 
+def message_counts() -> list:
+    """Per row of ``enrich`` with ``keep_empty``: events, good events and bad rows it stands for."""
+    is_event = F.col("event_index").isNotNull()
+    return [is_event.cast("int").alias("_ev"), (is_event & F.col("is_good")).cast("int").alias("_good"),
+            (F.when(is_event, ~F.col("is_good")).otherwise(~F.col("readable"))).cast("int").alias("_bad")]
+
+
 def split_good_bad(enriched: DataFrame) -> DataFrame:
-    """Per message: events, good and bad counts (an unreadable message is one bad row)."""
-    per_event = enriched.select(
-        *MESSAGE_KEY, "readable",
-        F.when(F.col("readable"), 1).otherwise(0).alias("_ev"),
-        F.when(F.col("is_good"), 1).otherwise(0).alias("_good"),
-        F.when(~F.col("is_good"), 1).otherwise(0).alias("_bad"),
-    )
-    return per_event.groupBy(*MESSAGE_KEY, "readable").agg(
+    """Per message: events, good and bad counts (an unreadable message is one bad row, an empty one counts 0)."""
+    return enriched.select(*MESSAGE_KEY, "readable", *message_counts()).groupBy(*MESSAGE_KEY, "readable").agg(
         F.sum("_ev").cast("int").alias("n_events"),
         F.sum("_good").cast("int").alias("n_good"),
         F.sum("_bad").cast("int").alias("n_bad"),

@@ -64,12 +64,14 @@ def is_number_sql(t: str) -> str:
     return f"({t} IN ('BIGINT','INT','SMALLINT','TINYINT','DOUBLE','FLOAT') OR startswith({t}, 'DECIMAL('))"
 
 
-def type_sql(name: str, t: str) -> str:
+def type_sql(name: str, t: str, number: str) -> str:
+    """SQL: is ``t`` the type ``name``?  ``number`` is the value as a double."""
     simple = {"string": "STRING", "boolean": "BOOLEAN", "null": "VOID"}
     if name in simple:
         return f"({t} = '{simple[name]}')"
     if name == "integer":
-        return is_integer_sql(t)
+        # only a number with an exponent (1e2) is a double
+        return f"({is_integer_sql(t)} OR ({t} = 'DOUBLE' AND {number} % 1 = 0))"
     if name == "number":
         return is_number_sql(t)
     if name == "object":
@@ -117,7 +119,7 @@ def compile_sql(schema: dict, x: str, t: str | None = None) -> str:
     checks: list[str] = []
     if "type" in schema:
         types = schema["type"] if isinstance(schema["type"], list) else [schema["type"]]
-        checks.append(_or([type_sql(n, t) for n in types]))
+        checks.append(_or([type_sql(n, t, num) for n in types]))
     if "enum" in schema:
         checks.append(enum_sql(list(schema["enum"]), x, t))
     if "pattern" in schema:

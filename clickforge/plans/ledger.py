@@ -86,10 +86,10 @@ class RunLedger:
 
         The batch is materialised before it is returned, so rows computed from
         the ledger itself (such as ``max(run_id) + 1``) are not recomputed
-        against the grown ledger.
+        against the grown ledger.  It is one file, so readers see all of it or nothing.
         """
         batch = f"{self.path.rstrip('/')}/batch-{uuid.uuid4().hex}"
-        conform(rows).write.mode("errorifexists").parquet(batch)
+        conform(rows).coalesce(1).write.mode("errorifexists").parquet(batch)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(batch)
 
     def latest(self) -> DataFrame:

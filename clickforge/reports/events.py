@@ -17,6 +17,7 @@ from clickforge.functions.timefns import BUSINESS_TZ, local_date
 from clickforge.functions.urlfns import split_url
 from clickforge.operators.documents import custom_event_of, first_context
 from clickforge.operators.envelope import EVENT_KEY, MESSAGE_KEY, distinct_messages, integer_text
+from clickforge.operators.pipeline import message_counts
 from clickforge.operators.registry import SCHEMA_KEY, resolved_registry
 from clickforge.session import checkpoint_root
 
@@ -329,11 +330,7 @@ def custom_event_tag_counts(good: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame
 
 
 def payload_version_mix(enriched: DataFrame) -> DataFrame:
-    rows = enriched.select(
-        *MESSAGE_KEY, "payload_schema",
-        F.when(F.col("readable"), 1).otherwise(0).alias("_ev"),
-        F.when(F.col("is_good"), 1).otherwise(0).alias("_good"),
-        F.when(~F.col("is_good"), 1).otherwise(0).alias("_bad"))
+    rows = enriched.select(*MESSAGE_KEY, "payload_schema", *message_counts())
     return rows.groupBy("hub", "payload_schema").agg(
         F.countDistinct(*MESSAGE_KEY).alias("n_messages"),
         F.sum("_ev").cast("bigint").alias("n_events"),
@@ -342,7 +339,6 @@ def payload_version_mix(enriched: DataFrame) -> DataFrame:
     )
 
 
-
 def tracker_release_quality(enriched: DataFrame) -> DataFrame:
     """Share of failing events per tracker release and platform, and the most common code.
 

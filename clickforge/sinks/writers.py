@@ -49,31 +49,49 @@ def append_bad_rows(bad_rows: DataFrame, path: str, load_col: str = "load_id") -
     write_partitioned(lines, path, [load_col], "text")
 
 
-def read_bad_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Bad rows written by ``append_bad_rows``, typed again."""
-    lines = spark.read.text(path)
-    return lines.select(F.from_json("value", BAD_ROW_SCHEMA).alias("r"), *[c for c in lines.columns if c != "value"]) \
-        .select("r.*", *[c for c in lines.columns if c != "value"])
+def read_bad_rows(spark: SparkSession, path: str, partitions: str = "load_id string") -> DataFrame:
+    """Bad rows written under ``path``, typed again, with their partition columns."""
+    lines = spark.read.schema(f"value string, {partitions}").text(path)
+    return lines.select(F.from_json("value", BAD_ROW_SCHEMA).alias("r"), *lines.columns[1:]).select("r.*", *lines.columns[1:])
 
 
-_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?")
+# a table's name in the catalog, with or without a database
+TABLE_NAME_RE = r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$"
 
 
-def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
-                   database_root: str | None = None) -> None:
-    """Expose ``path`` as table ``name`` if it is not one already, then pick up new partitions."""
-    if not _NAME.fullmatch(name):
+def is_table_name(name: str | None) -> bool:
+    return name is not None and re.fullmatch(TABLE_NAME_RE, name) is not None
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _folder(value: str) -> str:
+    """A partition value as Spark spells it in a folder name."""
+    return re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{}\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
+
+
+def publish_loads(spark: SparkSession, name: str, schema: StructType, path: str, load_ids: list[str],
+                  database_root: str | None = None, load_col: str = "load_id") -> None:
+    """Show complete loads under ``path`` to the readers of table ``name``, which is created if needed.
+
+    The table has exactly the partitions added here: what a load is still
+    writing, or left behind when it broke off, stays unseen.  Publishing a load
+    again changes nothing.
+    """
+    if not is_table_name(name):
         raise ValueError(f"not a table name: {name!r}")
     if "." in name:
         db = name.split(".")[0]
-        if database_root:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{database_root.rstrip('/')}/{db}.db'")
-        else:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+        place = f" LOCATION '{database_root.rstrip('/')}/{db}.db'" if database_root else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{place}")
     quoted = ".".join(f"`{p}`" for p in name.split("."))
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} USING {fmt} LOCATION '{path}'")
-    try:
-        spark.catalog.recoverPartitions(name)
-    except Exception as err:  # a table without partition columns has nothing to recover
-        if "not partitioned" not in str(err).lower() and "NOT_PARTITIONED" not in str(err):
-            raise
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != load_col)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} ({columns}, `{load_col}` string) USING parquet "
+              f"PARTITIONED BY (`{load_col}`) LOCATION '{path}'")
+    for start in range(0, len(load_ids), 500):
+        parts = [f"PARTITION (`{load_col}`={_literal(load)}) LOCATION {_literal(f'{path}/{load_col}={_folder(load)}')}"
+                 for load in load_ids[start:start + 500]]
+        spark.sql(f"ALTER TABLE {quoted} ADD IF NOT EXISTS " + " ".join(parts))
+    spark.catalog.refreshTable(name)

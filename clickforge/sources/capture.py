@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,34 +18,41 @@ from pyspark.sql import functions as F
 # even where the short name "avro" is not registered.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
+ARCHIVED = ("namespace string, hub string, partition string, sequence_number bigint, offset bigint, "
+            "enqueued_time timestamp, body binary, window_start timestamp")
+
 CAPTURE_PATH_RE = (r"/([^/]+)/([^/]+)/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})/([0-9]{2})/"
                    r"([0-9]{2})\.avro$")
 
 
-def capture_globs(root: str, namespace: str = "*", hub: str = "*", start: dt.datetime | None = None,
-                  end: dt.datetime | None = None) -> list[str]:
-    """Globs selecting the capture files of a namespace, hub and UTC time range (by whole days).
+def capture_glob(root: str, namespace: str = "*", hub: str = "*", start: dt.datetime | None = None,
+                 end: dt.datetime | None = None) -> str:
+    """A glob selecting the capture files of a namespace, hub and time range (by whole UTC days).
 
-    The range is widened by a day on each side, since a local business day
-    spans two UTC days; rows are filtered exactly on enqueue time afterwards.
+    Days are alternatives of one glob, so days without files are no error.  The
+    day before the range is read as well: a file is filed under the start of its
+    window, which may lie before midnight.  Rows are filtered exactly on enqueue time afterwards.
     """
-    base = f"{root.rstrip('/')}/{namespace}/{hub}/*"
-    if start is None or end is None:
-        return [f"{base}/*/*/*/*/*/*.avro"]
-    first = (start - dt.timedelta(days=1)).date()
-    last = (end + dt.timedelta(days=1)).date()
-    days, d = [], first
-    while d <= last:
-        days.append(f"{base}/{d:%Y}/{d:%m}/{d:%d}/*/*/*.avro")
-        d += dt.timedelta(days=1)
-    return days
+    days = "*/*/*"
+    if start is not None and end is not None:
+        first = (start.astimezone(dt.timezone.utc) - dt.timedelta(days=1)).date()
+        n = (end.astimezone(dt.timezone.utc).date() - first).days + 1
+        days = "{" + ",".join(f"{first + dt.timedelta(days=i):%Y/%m/%d}" for i in range(max(1, n))) + "}"
+    return f"{root.rstrip('/')}/{namespace}/{hub}/*/{days}/*/*/*.avro"
 
 
 def read_capture_archive(spark: SparkSession, root: str, namespace: str = "*", hub: str = "*",
                          start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
-    """Archived messages with namespace, hub, partition and window start taken from the path."""
-    paths = capture_globs(root, namespace, hub, start, end)
-    raw = spark.read.format(AVRO).option("ignoreMissingFiles", "true").load(paths)
+    """Archived messages with namespace, hub, partition and window start taken from the path.
+
+    Without any matching file there are no rows.
+    """
+    try:
+        raw = spark.read.format(AVRO).option("ignoreMissingFiles", "true").load(capture_glob(root, namespace, hub, start, end))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ARCHIVED)
     path = F.col("_metadata.file_path")
     part = lambda i: F.regexp_extract(path, CAPTURE_PATH_RE, i)
     # the path names a UTC wall time; building it in UTC keeps it independent of the session zone

@@ -12,6 +12,7 @@ state beyond source offsets and the set of message keys already seen.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickforge.operators import pipeline
 from clickforge.operators.envelope import MESSAGE_KEY
 from clickforge.operators.registry import Registry
-from clickforge.sinks.writers import append_bad_rows, append_events, register_table
+from clickforge.sinks.writers import append_bad_rows, append_events, publish_loads
 from clickforge.sources.envelope import read_event_stream
 
 
@@ -39,10 +40,11 @@ def bad_rows_path(out_root: str) -> str:
 
 
 def batch_writer(registry: Registry, out_root: str, checkpoint: str, as_of, v_etl: str,
-                 target_table: str | None = None):
-    """The ``foreachBatch`` function: transform one micro-batch and write both outputs."""
-    state = {"registered": False}
+                 target_table: str | None = None, on_batch: Callable[[int], None] | None = None):
+    """The ``foreachBatch`` function: transform one micro-batch, write both outputs, then show them in the target table.
 
+    ``on_batch`` is called with the id of each batch once it is written.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         load_id = f"{query_id(batch.sparkSession, checkpoint)}-{batch_id}"
         enriched = pipeline.enrich(batch, registry, as_of=as_of, v_etl=v_etl).persist()
@@ -53,10 +55,11 @@ def batch_writer(registry: Registry, out_root: str, checkpoint: str, as_of, v_et
             append_bad_rows(bad, bad_rows_path(out_root))
         finally:
             enriched.unpersist()
-        if target_table and not state["registered"]:
-            register_table(batch.sparkSession, target_table, events_path(out_root),
-                           database_root=f"{out_root.rstrip('/')}/catalog")
-            state["registered"] = True
+        if target_table:
+            publish_loads(batch.sparkSession, target_table, good.schema, events_path(out_root), [load_id],
+                          database_root=f"{out_root.rstrip('/')}/catalog")
+        if on_batch:
+            on_batch(batch_id)
 
     return write
 
@@ -65,7 +68,8 @@ def ingest_tracker_stream(spark: SparkSession, source: str, registry: Registry,
                           as_of=None, v_etl: str = pipeline.DEFAULT_ETL_VERSION, available_now: bool = True,
                           processing_time: str | None = None, max_files_per_trigger: int | None = None,
                           hub_filter: tuple[str, str] | None = None, target_table: str | None = None,
-                          query_name: str | None = None) -> StreamingQuery:
+                          query_name: str | None = None,
+                          on_batch: Callable[[int], None] | None = None) -> StreamingQuery:
     """Start the ingestion stream; returns the running query.
 
     ``available_now`` consumes what is present and stops (backfills, tests);
@@ -77,7 +81,7 @@ def ingest_tracker_stream(spark: SparkSession, source: str, registry: Registry,
         stream = stream.filter((F.col("namespace") == hub_filter[0]) & (F.col("hub") == hub_filter[1]))
     deduped = stream.dropDuplicates(MESSAGE_KEY)
     writer = deduped.writeStream.foreachBatch(
-        batch_writer(registry, out_root, checkpoint, as_of, v_etl, target_table)).option(
+        batch_writer(registry, out_root, checkpoint, as_of, v_etl, target_table, on_batch)).option(
         "checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -94,8 +98,3 @@ def read_events(spark: SparkSession, out_root: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(events_path(out_root))
-
-
-def batch_ids(query: StreamingQuery) -> list[int]:
-    """Batch ids this run of the query completed (from its progress reports)."""
-    return sorted({p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) >= 0})

@@ -44,9 +44,10 @@ def test_compiled_rules_agree_with_python(spark, docs):
 
 def test_integer_versus_fraction_and_string(spark):
     schema = {"type": "integer"}
-    rows = spark.createDataFrame([("3",), ("3.0",), ('"3"',), ("12345678901234567890",), ("1e2",)], "j string")
+    rows = spark.createDataFrame([("3",), ("3.0",), ('"3"',), ("12345678901234567890",), ("1e2",),
+                                  ("15e-1",)], "j string")
     got = [r[0] for r in rows.select(F.expr(compile_sql(schema, "parse_json(j)"))).collect()]
-    assert got == [True, False, False, True, False]
+    assert got == [True, False, False, True, True, False]
 
 
 def test_unsupported_keywords_are_refused():
