@@ -40,12 +40,13 @@ from clickforge.llm.wordhash import IS_WORD, SpanHasher, blocks, runs
 SHARD_TOKENS = 1 << 20
 BATCH_BYTES = 4 << 20
 CACHED_WORDS = 1_500_000
-# white space 0, other bytes 1, punctuation 2, ASCII letters and digits 3; the tokenizer always parts 2 from 3
+# white space 0, other bytes 1, punctuation 2, Latin letters and digits 3; the tokenizer always parts 2 from 3
 MARKS, SPACE = b'.,;:!?$%&#*"()', ~IS_WORD
 LETTERS = np.array([chr(i).isalnum() and i < 128 for i in range(256)])
 KINDS = np.select([SPACE, np.isin(np.arange(256), list(MARKS)), LETTERS], [0, 2, 3], 1).astype(np.int8)
 # letters that are one character in either case
 LATIN = [chr(i) for i in range(0x41, 0x250) if chr(i).isalpha() and len(chr(i).lower()) == 1 and i not in (0xAA, 0xBA)]
+SIGNS = np.frombuffer("×÷".encode(), ">u2")  # not letters, though they lie among them
 IS_LATIN = re.compile(f"[{''.join(LATIN)}]+").fullmatch
 # byte-level tokenizers write bytes that do not print as the characters from U+0100 on
 BYTE_CHARACTERS = np.arange(256, dtype="<u4")
@@ -113,6 +114,9 @@ class WordEncoder:
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, and their offsets by text."""
         kind = KINDS[data]
+        pairs = data[:-1].astype(np.uint16) << np.uint16(8) | data[1:]
+        letters = np.flatnonzero((pairs >= 0xC380) & (pairs < 0xCA00) & ~np.isin(pairs, SIGNS))  # U+00C0 to U+024F
+        kind[letters] = kind[letters + 1] = 3
         begins = np.ones(len(data), bool)
         begins[1:] = (kind[1:] > 0) != (kind[:-1] > 0)
         begins[1:] |= kind[1:] + kind[:-1] == 5

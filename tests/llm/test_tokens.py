@@ -50,7 +50,7 @@ def test_shards_give_back_the_librarys_ids(spark, scratch):
 def test_ids_of_mixed_punctuation_equal_the_library():
     from tokenizers import Tokenizer
     own, rng = open(model("word_bpe_49k.json")).read(), random.Random(6)
-    bits = ["x", "Ab", "7", "é", "漢", "a\u0308", " ", "\n", *'.,;:!?$%&#*"()=</>-_\'—«»€…🙂']
+    bits = ["x", "Ab", "7", "é", "Ü", "ß", "ǆ", "×", "÷", "漢", "a\u0308", " ", "\n", *'.,;:!?$%&#*"()=</>-_\'—«»€…🙂']
     texts = ["x != y", "/* a */", '<a href="/x">', "".join(chr(i) for i in range(1, 128)),
              *("".join(rng.choice(bits) for _ in range(rng.randrange(1, 12))) for _ in range(6000))]
     data = np.frombuffer("".join(texts).encode(), np.uint8)
