@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     BinaryType, LongType, StringType, StructField, StructType, TimestampType,
 )
@@ -38,6 +39,35 @@ def read_event_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(stream_glob(path))
 
 
+def from_event_hub_records(records: DataFrame, namespace: str, hub: str) -> DataFrame:
+    """The envelope of event-hub records, which name neither their namespace nor their hub."""
+    return records.select(
+        F.lit(namespace).alias("namespace"), F.lit(hub).alias("hub"), "partition", "offset",
+        F.col("sequenceNumber").cast("bigint").alias("sequence_number"), F.col("enqueuedTime").alias("enqueued_time"),
+        F.col("partitionKey").alias("partition_key"), "body")
+
+
+def from_kafka_records(records: DataFrame, namespace: str) -> DataFrame:
+    """The envelope of Kafka records: the topic is the hub, and the record's offset numbers the messages of a partition.
+
+    There is no byte offset, so ``offset`` is null.
+    """
+    return records.select(
+        F.lit(namespace).alias("namespace"), F.col("topic").alias("hub"), F.col("partition").cast("string").alias("partition"),
+        F.lit(None).cast("string").alias("offset"), F.col("offset").cast("bigint").alias("sequence_number"),
+        F.col("timestamp").alias("enqueued_time"), F.col("key").cast("string").alias("partition_key"),
+        F.col("value").alias("body"))
+
+
+def land_messages(messages: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write a stream of messages in the envelope to files under ``out``, where every job can read them.
+
+    Each record is written once; a new start with the same checkpoint goes on where the last one stopped.
+    """
+    writer = messages.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def read_partition_range(messages: DataFrame, hub: str, partition: str, from_offset: int = -1) -> DataFrame:
     """Distinct messages of one hub partition whose integer offset is above ``from_offset``.
 
