@@ -9,6 +9,7 @@ from clickforge.operators import pipeline
 from clickforge.operators.payload import explode_events, parse_payload
 from clickforge.operators.shred import project_canonical as canonical
 from clickforge.reports import events as rep
+from clickforge.reports import persons
 from clickforge.settings import DEFAULT_INTERNAL_DOMAINS, business_tz
 from clickforge.sources.tables import Tables
 
@@ -133,3 +134,10 @@ def project_canonical(spark: SparkSession, folder: str) -> DataFrame:
     registry = load_registry(spark, folder)
     good = pipeline.good_events(enriched_events(spark, folder, registry=registry))
     return canonical(good, registry)
+
+
+def stitch_user_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user id, device and app install with the person it belongs to."""
+    registry = load_registry(spark, folder)
+    good = pipeline.good_events(enriched_events(spark, folder, registry=registry))
+    return persons.stitch_user_identities(good, registry)
