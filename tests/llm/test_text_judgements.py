@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 from importlib import resources
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from rows import documents, frame
 
 from clickforge.llm.licenses import scan_licenses
 from clickforge.llm.quality_cnn import fit_quality, score_quality
 from clickforge.llm.spot_signatures import compare_with_next
-from clickforge.llm.toxicity import fit_toxicity, score_toxicity
+from clickforge.llm.toxicity import NEIGHBOURS, ROUNDING, ExampleIndex, fit_toxicity, score_toxicity
+from clickforge.llm.wordhash import blocks
 
 
 def test_edited_texts_take_from_the_next_document(spark):
@@ -65,3 +68,36 @@ def test_classifiers_learn_and_score_odd_rows(spark):
     assert all((scores[i] > 0.5) == bool(i % 2) for i in range(60, 80)) and all(0 <= s <= 1 for s in scores.values())
     quality = {r["doc_id"]: r["quality"] for r in score_quality(docs, fit_quality(docs, labels)).collect()}
     assert len(quality) == 83 and all(0 <= s <= 1 for s in quality.values())
+
+
+def test_nearest_examples_equal_a_full_search_over_all_terms():
+    random = np.random.default_rng(5)
+    words = np.array([f"w{random.integers(10**6)}x{i}" for i in range(900)])
+    labels = random.integers(0, 2, 700)
+    odds = 1 / np.arange(1, 901)
+    texts = [" ".join(random.choice(words, random.integers(0, 60), p=odds / odds.sum())) + " vile" * int(label)
+             for label in labels]
+    texts[10] = texts[11] = texts[12]
+    column = pa.array(texts, pa.large_string())
+    index = ExampleIndex(column, np.arange(700), labels, np.array([900.0, 100.0]))
+    (_, data, offsets), = blocks(column)
+    owner, term, weight = index.vectors(data, offsets)
+    full = np.zeros((700, len(index.terms)))
+    full[owner, term] = weight
+    cosines = full @ full.T
+    for start in range(0, 700, 50):
+        own = (owner >= start) & (owner < start + 50)
+        row, example, cosine = index.nearest(owner[own] - start, term[own], weight[own], 50)
+        for i in range(50):
+            want = np.sort(cosines[start + i])[::-1][:NEIGHBOURS]
+            found = example[row == i]
+            assert len(found) == (want > 0).sum() and len(set(found)) == len(found)
+            assert np.allclose(cosine[row == i], want[:len(found)], atol=2 * ROUNDING)
+            assert np.allclose(cosines[start + i, found], want[:len(found)], atol=2 * ROUNDING)
+
+
+def test_toxicity_without_labels_or_documents(spark):
+    docs = frame(spark, [(1, "any words", "", "", 0), (2, None, "", "", 0), (None, "", "", "", 0)])
+    labels = spark.createDataFrame([], "doc_id long, label long")
+    assert [r["toxicity"] < 0.1 for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()] == [True] * 3
+    assert score_toxicity(docs.limit(0), fit_toxicity(docs.limit(0), labels)).collect() == []
