@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickforge.session import checkpoint_root
+from clickforge.session import scratch_path
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,11 +15,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     first over larger and then over smaller neighbours, so the number of
     rounds grows with the logarithm of the longest chain.  A hub with very many
     neighbours is only ever aggregated with a map-side minimum and joined.
-    Each round is checkpointed, which cuts the lineage.
+    Each round is written to the shared folder, which cuts the lineage and tells
+    the next round's joins the true sizes.
     """
-    checkpoint_root(links.sparkSession)
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    edges = edges.checkpoint()
+    edges = _written(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -28,9 +28,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
                                                .alias("a"), F.col("m").alias("b")).where("a != b").distinct())
-        after = small.checkpoint()
+        after = _written(small)
         if after.exceptAll(edges).isEmpty() and edges.exceptAll(after).isEmpty():
             break
         edges = after
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())
+
+
+def _written(links: DataFrame) -> DataFrame:
+    path = scratch_path(links.sparkSession, "components")
+    links.write.parquet(path)
+    return links.sparkSession.read.schema(links.schema).parquet(path)
