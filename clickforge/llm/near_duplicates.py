@@ -3,14 +3,15 @@
 1. ``signatures`` hashes each document's distinct word shingles.  Two random
    permutations give every signature coordinate: the first scatters the
    shingles, the second, circularly shifted by k, ranks them for coordinate k.
-2. Documents with equal shingle sets form a class; only its smallest doc_id goes on.
+2. Documents with equal shingle sets form a class; only one row of it goes on, under a key of its own.
 3. ``candidate_clusters`` links classes that share a band and whose sketches
    agree.  In a band's bucket each class is first compared with the smallest
    one; only classes that are then still apart are compared with each other, so
    a large group of near copies never becomes all of its pairs.
 4. ``exact_links`` brings the full sets of each cluster together and keeps the
-   pairs whose Jaccard similarity reaches the threshold.  A large cluster is
-   split into blocks, and each pair of blocks is a task of its own.
+   pairs whose Jaccard similarity reaches the threshold.  In a large cluster each
+   class is first compared with the smallest one.  Those not linked to it are then
+   compared with all others, in blocks, each pair of blocks in a task of its own.
 5. The links' connected components are the groups of near duplicates.
 """
 
@@ -31,7 +32,7 @@ BANDS, ROWS = 20, 4
 SKETCHED = 64  # coordinates whose four lowest bits make the sketch
 PLANES = 4
 BLOCK = 400  # classes of a cluster that are compared in one task
-SIGNED = ("doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, "
+SIGNED = ("doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>, "
           + ", ".join(f"plane{i} long" for i in range(PLANES)))
 
 
@@ -55,9 +56,9 @@ def circulant_minhash(shingles: np.ndarray, offsets: np.ndarray, coordinates: in
 
 
 def signatures(docs: DataFrame, words: int = 4) -> DataFrame:
-    """One row per document: set size, digest of the whole shingle set, band keys and sketch."""
+    """One row per document: key of the text, set size, digest of the whole shingle set, band keys and sketch."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()),
+        schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()),
                             ("set_b", pa.int64()), ("bands", pa.list_(pa.int64())),
                             *((f"plane{i}", pa.int64()) for i in range(PLANES))])
         for batch in batches:
@@ -83,12 +84,18 @@ def signatures(docs: DataFrame, words: int = 4) -> DataFrame:
                             planes[plane, full] |= bit << np.uint64(k)
                 band_at = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(sizes)), pa.array(sizes.astype(np.int64)),
+                    [batch.column("doc_id").slice(row, len(sizes)), batch.column("text_key").slice(row, len(sizes)),
+                     pa.array(sizes.astype(np.int64)),
                      *(pa.array(half.view(np.int64)) for half in digest),
                      pa.ListArray.from_arrays(band_at, pa.array(bands[full].ravel().view(np.int64))),
                      *(pa.array(plane.view(np.int64)) for plane in planes)], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, SIGNED)
+    return _texts(docs).mapInArrow(sign, SIGNED)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, text); the first two find a class's text again where doc_ids repeat."""
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
 
 
 def _similar(least: float):
@@ -109,16 +116,16 @@ def _similar(least: float):
 def candidate_clusters(classes: DataFrame, least: float) -> DataFrame:
     """(id, component) of the classes that are linked to others by a shared band and similar sketches."""
     planes = [f"plane{i}" for i in range(PLANES)]
-    banded = classes.select("doc_id", "n_shingles", *planes, F.explode("bands").alias("band"))
-    shared = (classes.select("doc_id", F.explode("bands").alias("band")).groupBy("band")
-              .agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("band", "hub"))
+    banded = classes.select("id", "n_shingles", *planes, F.explode("bands").alias("band"))
+    shared = (classes.select("id", F.explode("bands").alias("band")).groupBy("band")
+              .agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("band", "hub"))
     members = banded.join(shared, "band").checkpoint()
-    spokes = members.where("doc_id != hub").select("doc_id", "n_shingles", *planes, "hub").distinct()
-    stars = (spokes.alias("x").join(classes.alias("y"), F.col("x.hub") == F.col("y.doc_id")).where(_similar(least))
-             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
+    spokes = members.where("id != hub").select("id", "n_shingles", *planes, "hub").distinct()
+    stars = (spokes.alias("x").join(classes.alias("y"), F.col("x.hub") == F.col("y.id")).where(_similar(least))
+             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
     near = connected_components(stars)
-    placed = (members.join(near, members.doc_id == near.id, "left")
-              .select("band", "doc_id", "n_shingles", *planes, F.coalesce("component", "doc_id").alias("component")))
+    placed = (members.join(near, "id", "left")
+              .select("band", "id", "n_shingles", *planes, F.coalesce("component", "id").alias("component")))
     mixed = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     apart = placed.join(mixed.select("band"), "band", "left_semi")
     more = (apart.alias("x").join(apart.alias("y"), "band").where(F.col("x.component") < F.col("y.component"))
@@ -156,33 +163,70 @@ def _linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.n
         root = least
 
 
+def _to_hub(percent: int):
+    """Whether each class is linked to the smallest one of its cluster."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for own, hub in zip(batch.column("shingles"), batch.column("hub")):
+                own, hub = (np.frombuffer(s.as_buffer(), np.uint64) for s in (own, hub))
+                common = len(np.intersect1d(own, hub, assume_unique=True))
+                near.append(100 * common >= percent * (len(own) + len(hub) - common))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("component"),
+                                              pa.array(near, pa.bool_())], ["id", "component", "near"])
+
+    return run
+
+
 def exact_links(docs: DataFrame, clusters: DataFrame, percent: int, words: int) -> DataFrame:
-    """(a, b) links that connect the same documents as all pairs of a cluster with enough similarity."""
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("n_blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int")
-    others = F.when(F.col("n_blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.array_except(F.sequence(F.lit(0), F.col("n_blocks") - 1), F.array("own")))
-    tasks = (clusters.join(sizes, "component").withColumn("own", own)
-             .select("id", "component", "own", F.explode(others).alias("other"))
-             .select("id", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
+    """(a, b) links that connect the same classes as all pairs of a cluster with enough similarity.
 
+    ``clusters`` has id, component, and the doc_id and text_key of the class's text.
+    """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in blocks(batch.column("text")):
                 shingles, at = shingle_sets(LOWER[data], offsets, words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(row, len(at) - 1),
-                     pa.array([shingles[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())], ["id", "shingles"])
+                    [batch.column("id").slice(row, len(at) - 1), batch.column("component").slice(row, len(at) - 1),
+                     pa.array([shingles[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())],
+                    ["id", "component", "shingles"])
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
         a, b = _linked(ids, [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")], percent)
         return pa.table({"a": a, "b": b})
 
-    wanted = clusters.select("id")
-    full = (docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id")
-            .dropDuplicates(["id"]).mapInArrow(sets, "id long, shingles binary"))
-    return full.join(tasks, "id").groupBy("task").applyInArrow(compare, "a long, b long")
+    full = (_texts(docs).join(clusters, ["doc_id", "text_key"]).select("id", "component", "text")
+            .dropDuplicates(["id"]).mapInArrow(sets, "id long, component long, shingles binary").checkpoint())
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
+    large = full.join(sizes.where(F.col("n") > BLOCK), "component")
+    hubs = large.where("id = component").select("component", F.col("shingles").alias("hub"))
+    stars = (large.join(hubs, "component").select("id", "component", "shingles", "hub")
+             .mapInArrow(_to_hub(percent), "id long, component long, near boolean").checkpoint())
+    # blocks of classes apart from the hub come first and meet all blocks; the others meet only those
+    parts = stars.groupBy("component").agg(*(F.ceil(F.count_if(side) / F.lit(BLOCK)).cast("int").alias(name)
+                                             for name, side in (("n_apart", ~F.col("near")), ("n_near", F.col("near")))))
+    spread = F.xxhash64("id")
+    own = F.when(F.col("near"), F.col("n_apart") + F.pmod(spread, F.col("n_near"))).otherwise(
+        F.pmod(spread, F.col("n_apart"))).cast("int")
+    last = F.when(F.col("near"), F.col("n_apart")).otherwise(F.col("n_apart") + F.col("n_near")) - 1
+    pairs = (stars.join(parts.where("n_apart > 0"), "component").withColumn("own", own)
+             .select("id", "component", "own", F.explode(F.sequence(F.lit(0), last)).alias("other"))
+             .select("id", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
+    whole = full.join(sizes.where(F.col("n") <= BLOCK), "component").select("id", "shingles", F.col("component").alias("task"))
+    links = whole.union(full.join(pairs, "id").select("id", "shingles", "task")).groupBy("task").applyInArrow(
+        compare, "a long, b long")
+    return links.union(stars.where("near").select("id", "component"))
+
+
+def _repeated_ids(signed: DataFrame, same: DataFrame) -> DataFrame:
+    """(a, b) links between the classes of rows that repeat a doc_id with another text."""
+    repeated = (signed.groupBy("doc_id").agg(F.min("set_a").alias("lo"), F.max("set_a").alias("hi"))
+                .where("lo < hi").select("doc_id"))
+    classes = (signed.select("doc_id", "set_a", "set_b").join(repeated, "doc_id", "left_semi")
+               .join(same, ["set_a", "set_b"]).select("doc_id", "id"))
+    return classes.join(classes.groupBy("doc_id").agg(F.min("id").alias("hub")), "doc_id").select("id", "hub").distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
@@ -192,20 +236,23 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     component_id is the smallest doc_id reachable over links, kept marks that
     document.  Case counts only beyond A-Z.  A null or blank text has an empty
     set and is linked with nothing; a text shorter than a shingle is compared as
-    a whole.  Rows that repeat a doc_id share one component.  A row without a
-    doc_id only counts as a copy of documents with the same set, and is kept if
-    there are none.  Further columns are ignored.
+    a whole.  Rows that repeat a doc_id are one document: what is linked to any
+    of their texts is in their group.  A row without a doc_id only counts as a
+    copy of documents with the same set, and is kept if there are none.  Further
+    columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    signed = signatures(docs, words).checkpoint()
-    same = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("first"))
-    first = same.select(F.col("first").alias("doc_id"), "set_a", "set_b")
-    classes = signed.join(first, ["doc_id", "set_a", "set_b"], "left_semi").dropDuplicates(["doc_id"])
-    clusters = candidate_clusters(classes, percent / 100)
-    groups = connected_components(exact_links(docs, clusters, percent, words))
-    named = same.join(groups, same["first"] == groups["id"], "left").select(
-        "set_a", "set_b", F.coalesce("component", "first").alias("component_id"))
-    return (signed.join(named, ["set_a", "set_b"], "left")
+    signed = signatures(docs, words).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    named = signed.where("n_shingles > 0 and doc_id is not null")
+    same = named.groupBy("set_a", "set_b").agg(F.min("row").alias("id"), F.min("doc_id").alias("first"))
+    classes = signed.withColumnRenamed("row", "id").join(same.select("id"), "id", "left_semi")
+    clusters = candidate_clusters(classes, percent / 100).join(classes.select("id", "doc_id", "text_key"), "id")
+    links = exact_links(docs, clusters, percent, words).union(_repeated_ids(named, same))
+    groups = connected_components(links).join(same.select("id", "first"), "id")
+    smallest = groups.groupBy("component").agg(F.min("first").alias("smallest"))
+    groups = groups.join(smallest, "component").select("id", "smallest")
+    found = same.join(groups, "id", "left").select(
+        "set_a", "set_b", F.coalesce("smallest", "first").alias("component_id"))
+    return (signed.join(found, ["set_a", "set_b"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

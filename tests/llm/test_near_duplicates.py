@@ -44,6 +44,21 @@ def test_chain_of_edits_is_one_group(spark, monkeypatch):
     assert got == all_pairs(rows, 4, 80) and {r[2] for r in got} == {0}
 
 
+def test_large_cluster_of_near_copies_and_others(spark, monkeypatch):
+    monkeypatch.setattr("clickforge.llm.near_duplicates.BLOCK", 5)
+    base = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join(base + [f"n{i}"]), "en", "a", 0) for i in range(30)]
+    rows += [(100 + i, " ".join(base[12:] + [f"m{j}" for j in range(12 + i % 3)]), "en", "a", 0) for i in range(12)]
+    assert {tuple(r) for r in near_duplicates(frame(spark, rows), 80, 4).collect()} == all_pairs(rows, 4, 80)
+
+
+def test_one_doc_id_with_two_texts_joins_their_groups(spark):
+    a, b = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab")
+    rows = [(3, a, "", "", 0), (4, b, "", "", 0), (5, a + " x", "", "", 0), (5, b + " y", "", "", 0), (6, "else", "", "", 0)]
+    got = sorted((r["doc_id"], r["component_id"]) for r in near_duplicates(frame(spark, rows)).collect())
+    assert got == [(3, 3), (4, 3), (5, 3), (5, 3), (6, 6)]
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     text = "a quiet river runs past the old stone mill"
     rows = [(5, text, None, None, None), (5, text, None, None, None), (None, text, None, None, None),
