@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,9 @@ CAPTURE_PATH_RE = (r"/([^/]+)/([^/]+)/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/(
                    r"([0-9]{2})\.avro$")
 
 
-def capture_glob(root: str, namespace: str = "*", hub: str = "*", start: dt.datetime | None = None,
-                 end: dt.datetime | None = None) -> str:
-    """A glob selecting the capture files of a namespace, hub and time range (by whole UTC days).
+def day_glob(root: str, namespace: str = "*", hub: str = "*", start: dt.datetime | None = None,
+             end: dt.datetime | None = None) -> str:
+    """A glob selecting the day folders of a namespace, hub and time range (by whole UTC days).
 
     Days are alternatives of one glob, so days without files are no error.  The
     day before the range is read as well: a file is filed under the start of its
@@ -38,22 +39,32 @@ def capture_glob(root: str, namespace: str = "*", hub: str = "*", start: dt.date
         first = (start.astimezone(dt.timezone.utc) - dt.timedelta(days=1)).date()
         n = (end.astimezone(dt.timezone.utc).date() - first).days + 1
         days = "{" + ",".join(f"{first + dt.timedelta(days=i):%Y/%m/%d}" for i in range(max(1, n))) + "}"
-    return f"{root.rstrip('/')}/{namespace}/{hub}/*/{days}/*/*/*.avro"
+    return f"{root.rstrip('/')}/{namespace}/{hub}/*/{days}"
+
+
+def capture_glob(root: str, namespace: str = "*", hub: str = "*", start: dt.datetime | None = None,
+                 end: dt.datetime | None = None) -> str:
+    """A glob selecting the capture files in the folders of ``day_glob``."""
+    return f"{day_glob(root, namespace, hub, start, end)}/*/*/*.avro"
 
 
 def read_capture_archive(spark: SparkSession, root: str, namespace: str = "*", hub: str = "*",
                          start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
     """Archived messages with namespace, hub, partition and window start taken from the path.
 
-    Without any matching file there are no rows.
+    Without any matching file there are no rows.  Tasks list the files below each
+    day's folder, since an archive has a folder for every minute with a file.
     """
+    files = {"ignoreMissingFiles": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.avro"}
     try:
-        raw = spark.read.format(AVRO).option("ignoreMissingFiles", "true").load(capture_glob(root, namespace, hub, start, end))
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
+        raw = spark.read.format(AVRO).options(**files).load(day_glob(root, namespace, hub, start, end))
+    except (AnalysisException, Py4JJavaError) as err:
+        no_folder = isinstance(err, AnalysisException) and err.getCondition() == "PATH_NOT_FOUND"
+        if not no_folder and "No Avro files found" not in str(err):  # the second: folders without files
             raise
         return spark.createDataFrame([], ARCHIVED)
     path = F.col("_metadata.file_path")
+    raw = raw.filter(path.rlike(CAPTURE_PATH_RE))
     part = lambda i: F.regexp_extract(path, CAPTURE_PATH_RE, i)
     # the path names a UTC wall time; building it in UTC keeps it independent of the session zone
     num = lambda i: part(i).cast("int")

@@ -89,3 +89,23 @@ def test_capture_archive_round_trip(spark, small, scratch):
     assert len(got) == 5
     for g in got:
         assert g["window_start"] <= g["enqueued_time"] < g["window_start"] + dt.timedelta(minutes=5)
+
+
+def test_capture_files_are_listed_by_day(spark, scratch):
+    one = spark.createDataFrame([(1, 1, dt.datetime(2025, 6, 1), b"x")],
+                                "offset bigint, sequence_number bigint, enqueued_time timestamp, body binary")
+    one.coalesce(1).write.format(AVRO).save(f"{scratch}/one")
+    file = next(n for n in os.listdir(f"{scratch}/one") if n.endswith(".avro"))
+    for n in range(120):  # 40 partitions with three files each
+        folder = f"{scratch}/archive/ns/hub/{n // 3}/2025/06/01/00/{n % 3:02}"
+        os.makedirs(folder)
+        os.link(f"{scratch}/one/{file}", f"{folder}/00.avro")
+    os.makedirs(f"{scratch}/no-files/ns/hub/0/2025/06/01/00/00")
+    sc = spark.sparkContext
+    sc.setJobGroup("listing", "list capture files")
+    archived = read_capture_archive(spark, f"{scratch}/archive")
+    sc.setJobGroup("reading", "read capture files")
+    jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup("listing")]
+    assert sum(sc.statusTracker().getStageInfo(s).numTasks for job in jobs for s in job.stageIds) < 50
+    assert archived.select("partition", "window_start").distinct().count() == archived.count() == 120
+    assert read_capture_archive(spark, f"{scratch}/no-files").count() == 0
