@@ -42,13 +42,14 @@ def write_replay(replayed: DataFrame, bad_rows: DataFrame, out_root: str, load_i
 
     Both writes replace the partition of ``load_id``, so running a replay
     again under the same id changes nothing.  Returns the events written.
+    The marks are taken from these, so that the replay runs once.
     """
     from clickforge.sinks.writers import append_events, write_partitioned
     root = out_root.rstrip("/")
     append_events(replayed.withColumn("load_id", F.lit(load_id)), f"{root}/events")
-    marks = bad_rows.join(replayed.select(*EVENT_KEY), EVENT_KEY, "left_semi").select(
+    written = replayed.sparkSession.read.schema(replayed.schema.add("load_id", "string")).parquet(f"{root}/events").filter(
+        F.col("load_id") == load_id).drop("load_id")
+    marks = bad_rows.join(written.select(*EVENT_KEY), EVENT_KEY, "left_semi").select(
         *EVENT_KEY, F.lit(load_id).alias("load_id"))
     write_partitioned(marks, f"{root}/replayed", ["load_id"])
-    spark = replayed.sparkSession
-    return spark.read.schema(replayed.schema.add("load_id", "string")).parquet(f"{root}/events").filter(
-        F.col("load_id") == load_id).drop("load_id")
+    return written
