@@ -28,13 +28,17 @@ def minute(col: str) -> F.Column:
     return F.window(F.col(col), WINDOW)["start"]
 
 
-def partials(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(counts per app and minute, distinct users per app and minute) of one batch."""
+def rated_rows(enriched: DataFrame) -> DataFrame:
+    """App, minute and user of each good event and bad row: all that the figures are made of."""
     rows = enriched.select(
         F.try_element_at("fields", F.lit("aid")).alias("_aid"), "is_good", "user_id", "app_id",
         minute("collector_tstamp").alias("window_start"))
     app = F.when(F.col("is_good"), F.col("app_id")).otherwise(F.nullif(F.col("_aid"), F.lit("")))
-    rows = rows.select(app.alias("app_id"), "window_start", "is_good", "user_id")
+    return rows.select(app.alias("app_id"), "window_start", "is_good", "user_id")
+
+
+def partials(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(counts per app and minute, distinct users per app and minute) of one batch's ``rated_rows``."""
     counts = rows.groupBy("app_id", "window_start").agg(
         F.sum(F.when(F.col("is_good"), 1).otherwise(0)).cast("bigint").alias("n_events"),
         F.sum(F.when(~F.col("is_good"), 1).otherwise(0)).cast("bigint").alias("n_bad_rows"))
@@ -50,13 +54,13 @@ def live_event_rate_stream(spark: SparkSession, source: str, registry: Registry,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         load_id = f"{query_id(batch.sparkSession, checkpoint)}-{batch_id}"
-        enriched = pipeline.enrich(batch, registry, as_of=as_of).persist()
+        rows = rated_rows(pipeline.enrich(batch, registry, as_of=as_of, distinct=True)).persist()
         try:
-            counts, users = partials(enriched)
+            counts, users = partials(rows)
             write_partitioned(counts.withColumn("load_id", F.lit(load_id)), f"{root}/counts", ["load_id"])
             write_partitioned(users.withColumn("load_id", F.lit(load_id)), f"{root}/users", ["load_id"])
         finally:
-            enriched.unpersist()
+            rows.unpersist()
 
     stream = read_event_stream(spark, source, max_files_per_trigger=max_files_per_trigger).dropDuplicates(MESSAGE_KEY)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -94,3 +94,14 @@ def test_stream_job_records_every_batch(spark, small, scratch):
     status = spark.read.parquet(f"{out}/_status").collect()
     assert status and len({(r["query_id"], r["run_id"], r["batch_id"]) for r in status}) == len(status)
     assert sum(r["num_input_rows"] for r in status) == Tables(spark, small).tracker_messages.count()
+
+
+def test_streams_keep_only_what_their_outputs_need(spark, small):
+    enriched = pipeline.enrich(Tables(spark, small).tracker_messages, load_registry(spark, small), distinct=True)
+    assert "Exchange" not in enriched._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in enriched._jdf.queryExecution().sparkPlan().toString()
+    assert monitor.rated_rows(enriched).columns == ["app_id", "window_start", "is_good", "user_id"]
+    kept = pipeline.for_outputs(enriched)
+    assert not {"fields", "_docs"} & set(kept.columns)
+    assert kept.filter("is_good").count() > 0 == kept.filter("is_good and body is not null").count()
+    assert kept.filter("not is_good and body is null").count() == 0
