@@ -43,11 +43,11 @@ def batch_writer(registry: Registry, out_root: str, checkpoint: str, as_of, v_et
                  target_table: str | None = None, on_batch: Callable[[int], None] | None = None):
     """The ``foreachBatch`` function: transform one micro-batch, write both outputs, then show them in the target table.
 
-    ``on_batch`` is called with the id of each batch once it is written.
+    The stream has dropped repeated messages.  ``on_batch`` is called with the id of each batch once it is written.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         load_id = f"{query_id(batch.sparkSession, checkpoint)}-{batch_id}"
-        enriched = pipeline.enrich(batch, registry, as_of=as_of, v_etl=v_etl).persist()
+        enriched = pipeline.for_outputs(pipeline.enrich(batch, registry, as_of=as_of, v_etl=v_etl, distinct=True)).persist()
         try:
             good = pipeline.flatten_tracker_events(enriched).withColumn("load_id", F.lit(load_id))
             bad = pipeline.format_bad_rows(enriched, as_of=as_of).withColumn("load_id", F.lit(load_id))
