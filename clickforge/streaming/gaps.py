@@ -62,7 +62,7 @@ def fill_stream_gaps(spark: SparkSession, archived: DataFrame, registry: Registr
     found = scratch_path(spark, "missing-keys")
     missing_messages(spark, archived, out_root, load_id).write.parquet(found)
     lost = archived.join(spark.read.parquet(found), MESSAGE_KEY, "left_semi")
-    enriched = pipeline.enrich(lost, registry, as_of=as_of, v_etl=v_etl).persist()
+    enriched = pipeline.for_outputs(pipeline.enrich(lost, registry, as_of=as_of, v_etl=v_etl)).persist()
     try:
         good = pipeline.flatten_tracker_events(enriched).withColumn("load_id", F.lit(load_id))
         append_events(good, events_path(out_root))
