@@ -88,7 +88,8 @@ def load_events(spark: SparkSession, folder: str, runs: DataFrame, as_of, v_etl:
     tagged = enriched.alias("m").join(small.alias("r"), in_window, "inner").select(
         "m.*", *[F.col(f"r.{c}") for c in RUN_COLS], F.col("r.target_table_name"))
     # both outputs come from one pass over the messages: keep it for the two writes
-    tagged = tagged.withColumn("load_id", load_id_col()).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = pipeline.for_outputs(tagged.withColumn("load_id", load_id_col()), (*RUN_COLS, "target_table_name", "load_id"))
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     good = tagged.filter(F.col("is_good")).select(*pipeline.FLAT_COLUMNS, *RUN_COLS, "target_table_name", "load_id")
     bad = pipeline.format_bad_rows(tagged, as_of=as_of, extra=("config_id", "load_id"))
     return good, bad, tagged

@@ -109,3 +109,14 @@ def test_archive_backfill_equals_hub_backfill(spark, small, scratch):
                                        ledger_path=f"{scratch}/ledger").count() == 0
     assert read_capture_archive(spark, f"{scratch}/none", start=day, end=day).count() == 0
     assert capture_glob("r", start=day, end=day + dt.timedelta(hours=1)) == "r/*/*/*/{2025/06/02,2025/06/03}/*/*/*.avro"
+
+
+def test_a_load_keeps_only_what_it_writes(spark, small):
+    run = (1, "prod", 1, "ns-mobile-hk-1", "wallet-app", dt.datetime(2025, 6, 1), dt.datetime(2025, 7, 1), "lake_events.x")
+    runs = spark.createDataFrame([run], "config_id long, environment_name string, run_id int, event_namespace string, event_hub string, "
+                                        "start_run_timestamp timestamp, end_run_timestamp timestamp, target_table_name string")
+    good, bad, kept = loads.load_events(spark, small, runs, dt.datetime(2025, 7, 1))
+    assert not {"_docs", "fields", "typed_codes", "registry_codes"} & set(kept.columns)
+    assert kept.filter("is_good and body is not null").count() == 0
+    assert good.count() > 0 and bad.count() > 0 and bad.filter("line is null").count() == 0
+    kept.unpersist()
