@@ -33,6 +33,7 @@ CLEAR = 0.02  # likelihood ratio, per example of the rarer label, at which a ter
 COMMON = 16  # a term in more than one of so many examples is looked up by block
 BLOCK = 64
 QUERIES = 64  # texts compared at a time
+POSTINGS = 1 << 18  # entries of posting lists added up at a time, unless a single text has more
 ROUNDING = 1e-5  # cosines closer than this are ties
 DIRECTIONS = 32  # random ones, along which like examples are brought together
 LETTERS = np.zeros(256, bool)
@@ -153,11 +154,7 @@ class ExampleIndex:
         Earlier examples come first in a tie.  Every row opens its most promising
         block, and then each block that could hold an example nearer than those found.
         """
-        sizes = self.list_at[term + 1] - self.list_at[term]
-        place = np.repeat(row * len(self.example), sizes) + runs(self.slot, self.list_at[term], sizes)
-        added = np.repeat(weight, sizes) * runs(self.listed, self.list_at[term], sizes)
-        cosine = np.bincount(place, added, n_rows * len(self.example)).astype(np.float32)
-        cosine = cosine.reshape(n_rows, self.n_blocks, BLOCK)
+        cosine = self._add_lists(row, term, weight, n_rows).reshape(n_rows, self.n_blocks, BLOCK)
         column = self.column[term]
         queries = np.zeros((n_rows, self.postings.shape[1]), np.float32)
         queries[row[column >= 0], column[column >= 0]] = weight[column >= 0]
@@ -176,6 +173,22 @@ class ExampleIndex:
         place = np.arange(len(query)) - np.searchsorted(query, query)
         return tuple(column[place < NEIGHBOURS] for column in (query, example, found))
 
+    def _add_lists(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, n_rows: int) -> np.ndarray:
+        """What the posting lists add to the cosine of every row with every example, a few rows at a time."""
+        cosine = np.zeros((n_rows, len(self.example)), np.float32)
+        begin, sizes = self.list_at[term], self.list_at[term + 1] - self.list_at[term]
+        total = np.cumsum(np.bincount(row, sizes, n_rows))
+        start = 0
+        while start < n_rows:
+            before = total[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(total, before + POSTINGS, "right")))
+            own = slice(*np.searchsorted(row, [start, end]))
+            place = np.repeat((row[own] - start) * len(self.example), sizes[own]) + runs(self.slot, begin[own], sizes[own])
+            added = np.repeat(weight[own], sizes[own]) * runs(self.listed, begin[own], sizes[own])
+            cosine[start:end] = np.bincount(place, added, (end - start) * len(self.example)).reshape(end - start, -1)
+            start = end
+        return cosine
+
     def _open(self, queries: np.ndarray, wanted: np.ndarray, cosine: np.ndarray) -> None:
         for block in np.flatnonzero(wanted.any(axis=0)):
             rows = np.flatnonzero(wanted[:, block])

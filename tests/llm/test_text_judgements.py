@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from importlib import resources
 
 import numpy as np
@@ -96,6 +97,20 @@ def test_nearest_examples_equal_a_full_search_over_all_terms():
             assert np.allclose(cosines[start + i, found], want[:len(found)], atol=2 * ROUNDING)
 
 
+def test_memory_of_a_search_does_not_grow_with_the_lists_of_all_its_texts():
+    random = np.random.default_rng(6)
+    words = np.array([f"{i:03x}" for i in range(4000)])
+    column = pa.array([" ".join(random.choice(words, 200, replace=False)) for _ in range(1600)], pa.large_string())
+    index = ExampleIndex(column, np.arange(1600), random.integers(0, 2, 1600), np.array([800.0, 800.0]))
+    (_, data, offsets), = blocks(column.slice(0, 64))
+    vectors = index.vectors(data, offsets)
+    tracemalloc.start()
+    index.nearest(*vectors, 64)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6
+
+
 def test_toxicity_without_labels_or_documents(spark):
     docs = frame(spark, [(1, "any words", "", "", 0), (2, None, "", "", 0), (None, "", "", "", 0)])
     labels = spark.createDataFrame([], "doc_id long, label long")
