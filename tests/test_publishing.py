@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import messages as m
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,11 +113,13 @@ def test_archive_backfill_equals_hub_backfill(spark, small, scratch):
 
 
 def test_a_load_keeps_only_what_it_writes(spark, small):
-    run = (1, "prod", 1, "ns-mobile-hk-1", "wallet-app", dt.datetime(2025, 6, 1), dt.datetime(2025, 7, 1), "lake_events.x")
+    run = (1, "prod", 1, "ns-test", "wallet-app", dt.datetime(2019, 1, 12), dt.datetime(2019, 1, 13), "lake_events.x")
     runs = spark.createDataFrame([run], "config_id long, environment_name string, run_id int, event_namespace string, event_hub string, "
                                         "start_run_timestamp timestamp, end_run_timestamp timestamp, target_table_name string")
-    good, bad, kept = loads.load_events(spark, small, runs, dt.datetime(2025, 7, 1))
+    sent = m.frame(spark, [m.row(1, m.body([m.se_event()])), m.row(2, b"no JSON, made up for the test")])
+    good, bad, kept = loads.load_events(spark, small, runs, dt.datetime(2019, 1, 14), messages=sent)
     assert not {"_docs", "fields", "typed_codes", "registry_codes"} & set(kept.columns)
-    assert kept.filter("is_good and body is not null").count() == 0
-    assert good.count() > 0 and bad.count() > 0 and bad.filter("line is null").count() == 0
+    assert [r["body"] is None for r in kept.orderBy("sequence_number").collect()] == [True, False]
+    assert [r["sequence_number"] for r in good.collect()] == [1]
+    assert [(r["sequence_number"], r["line"] is None) for r in bad.collect()] == [(2, False)]
     kept.unpersist()
