@@ -181,26 +181,26 @@ def _to_hub(percent: int):
 def exact_links(docs: DataFrame, clusters: DataFrame, percent: int, words: int) -> DataFrame:
     """(a, b) links that connect the same classes as all pairs of a cluster with enough similarity.
 
-    ``clusters`` has id, component, and the doc_id and text_key of the class's text.
+    ``clusters`` has id, component, the component's number of classes n, and the
+    doc_id and text_key of the class's text.
     """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in blocks(batch.column("text")):
                 shingles, at = shingle_sets(LOWER[data], offsets, words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(row, len(at) - 1), batch.column("component").slice(row, len(at) - 1),
+                    [*(batch.column(name).slice(row, len(at) - 1) for name in ("id", "component", "n")),
                      pa.array([shingles[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())],
-                    ["id", "component", "shingles"])
+                    ["id", "component", "n", "shingles"])
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
         a, b = _linked(ids, [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")], percent)
         return pa.table({"a": a, "b": b})
 
-    full = (_texts(docs).join(clusters, ["doc_id", "text_key"]).select("id", "component", "text")
-            .dropDuplicates(["id"]).mapInArrow(sets, "id long, component long, shingles binary").checkpoint())
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
-    large = full.join(sizes.where(F.col("n") > BLOCK), "component")
+    full = (_texts(docs).join(clusters, ["doc_id", "text_key"]).select("id", "component", "n", "text")
+            .dropDuplicates(["id"]).mapInArrow(sets, "id long, component long, n long, shingles binary").checkpoint())
+    large = full.where(F.col("n") > BLOCK)
     hubs = large.where("id = component").select("component", F.col("shingles").alias("hub"))
     stars = (large.join(hubs, "component").select("id", "component", "shingles", "hub")
              .mapInArrow(_to_hub(percent), "id long, component long, near boolean").checkpoint())
@@ -214,19 +214,19 @@ def exact_links(docs: DataFrame, clusters: DataFrame, percent: int, words: int)
     pairs = (stars.join(parts.where("n_apart > 0"), "component").withColumn("own", own)
              .select("id", "component", "own", F.explode(F.sequence(F.lit(0), last)).alias("other"))
              .select("id", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
-    whole = full.join(sizes.where(F.col("n") <= BLOCK), "component").select("id", "shingles", F.col("component").alias("task"))
-    links = whole.union(full.join(pairs, "id").select("id", "shingles", "task")).groupBy("task").applyInArrow(
+    whole = full.where(F.col("n") <= BLOCK).select("id", "shingles", F.col("component").alias("task"))
+    links = whole.union(large.join(pairs, "id").select("id", "shingles", "task")).groupBy("task").applyInArrow(
         compare, "a long, b long")
     return links.union(stars.where("near").select("id", "component"))
 
 
-def _repeated_ids(signed: DataFrame, same: DataFrame) -> DataFrame:
+def _repeated_ids(signed: DataFrame, classes: DataFrame) -> DataFrame:
     """(a, b) links between the classes of rows that repeat a doc_id with another text."""
     repeated = (signed.groupBy("doc_id").agg(F.min("set_a").alias("lo"), F.max("set_a").alias("hi"))
                 .where("lo < hi").select("doc_id"))
-    classes = (signed.select("doc_id", "set_a", "set_b").join(repeated, "doc_id", "left_semi")
-               .join(same, ["set_a", "set_b"]).select("doc_id", "id"))
-    return classes.join(classes.groupBy("doc_id").agg(F.min("id").alias("hub")), "doc_id").select("id", "hub").distinct()
+    own = (signed.select("doc_id", "set_a", "set_b").join(repeated, "doc_id", "left_semi")
+           .join(classes.select("set_a", "set_b", "id"), ["set_a", "set_b"]).select("doc_id", "id"))
+    return own.join(own.groupBy("doc_id").agg(F.min("id").alias("hub")), "doc_id").select("id", "hub").distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
@@ -245,13 +245,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     signed = signatures(docs, words).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     named = signed.where("n_shingles > 0 and doc_id is not null")
     same = named.groupBy("set_a", "set_b").agg(F.min("row").alias("id"), F.min("doc_id").alias("first"))
-    classes = signed.withColumnRenamed("row", "id").join(same.select("id"), "id", "left_semi")
-    clusters = candidate_clusters(classes, percent / 100).join(classes.select("id", "doc_id", "text_key"), "id")
-    links = exact_links(docs, clusters, percent, words).union(_repeated_ids(named, same))
-    groups = connected_components(links).join(same.select("id", "first"), "id")
+    # written once, since all further steps read the classes
+    classes = signed.withColumnRenamed("row", "id").join(same.select("id", "first"), "id").checkpoint()
+    near = candidate_clusters(classes, percent / 100)
+    sizes = near.groupBy("component").agg(F.count("*").alias("n"))
+    clusters = near.join(sizes, "component").join(classes.select("id", "doc_id", "text_key"), "id")
+    links = exact_links(docs, clusters, percent, words).union(_repeated_ids(named, classes))
+    groups = connected_components(links).join(classes.select("id", "first"), "id")
     smallest = groups.groupBy("component").agg(F.min("first").alias("smallest"))
     groups = groups.join(smallest, "component").select("id", "smallest")
-    found = same.join(groups, "id", "left").select(
+    found = classes.select("id", "set_a", "set_b", "first").join(groups, "id", "left").select(
         "set_a", "set_b", F.coalesce("smallest", "first").alias("component_id"))
     return (signed.join(found, ["set_a", "set_b"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

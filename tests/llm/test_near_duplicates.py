@@ -7,6 +7,7 @@ import re
 import pytest
 from rows import documents, frame
 
+from clickforge.operators import components
 from clickforge.operators.components import connected_components
 from clickforge.llm.near_duplicates import near_duplicates
 
@@ -72,3 +73,11 @@ def test_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (95, 100), (7, 7)]
     got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(41)}, 90: 90, 95: 90, 100: 90}
+
+
+def test_links_that_are_stars_take_no_round(spark, monkeypatch):
+    written, write = [], components._written
+    monkeypatch.setattr(components, "_written", lambda links: written.append(links) or write(links))
+    links = spark.createDataFrame([(1, 5), (6, 1), (1, 5), (2, 9), (3, 3)], "a long, b long")
+    assert sorted(tuple(r) for r in connected_components(links).collect()) == [(1, 1), (2, 2), (5, 1), (6, 1), (9, 2)]
+    assert len(written) == 1
