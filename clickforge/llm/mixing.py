@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from clickforge.session import checkpoint_root
 GOLDEN = 0.6180339887498949
 WORDS = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 2048
+SOURCES = pa.schema([("place", pa.int32()), ("source", pa.string()), ("source_size", pa.int64()),
+                     ("target", pa.float64()), ("words", pa.int64()), ("turns", pa.int64())])
 GROUP = 20_000  # documents, or slots, whose running count is formed in one task
 
 
@@ -110,9 +113,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     rounded = [round(targets[name]) for name in names]
     slots = schedule(spark, rounded, block_words).checkpoint()
     turns = {r["place"]: r["n"] for r in slots.groupBy("place").agg(F.count("*").alias("n")).collect()}
-    sources = spark.createDataFrame(
-        [(i, name, totals[name], float(targets[name]), rounded[i], turns[i]) for i, name in enumerate(names)],
-        "place int, source string, source_size long, target double, words long, turns long")
+    # an Arrow table, since Spark would send a list of rows through Python workers, which then keep their memory
+    sources = spark.createDataFrame(pa.table(
+        [range(len(names)), names, [totals[name] for name in names], [targets[name] for name in names], rounded,
+         [turns[i] for i in range(len(names))]], schema=SOURCES))
     placed = sized.alias("d").join(F.broadcast(sources).alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
     placed = word_positions(placed.select(*ids, "d.source", "size", "place", "source_size", "target", "words", "turns"), ids)
     # word x of a source's line is in its block k = ((x + 1) * turns - 1) div words, which begins at k * words div turns

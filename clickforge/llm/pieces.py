@@ -26,7 +26,7 @@ from clickforge.llm.wordhash import SpanHasher, blocks, runs, text_array
 SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _HINT_SHIFT = np.uint64(42)
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20  # of text encoded at a time; the arrays for it take many times as much
 CACHED_WORDS = 120_000
 
 

@@ -50,3 +50,10 @@ def test_whole_documents_keep_their_columns(spark):
     assert mixed.columns == docs.columns
     assert mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 2
     assert mixed.exceptAll(docs.union(docs)).count() == 0 and mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_planning_a_mix_starts_no_python_workers(spark, monkeypatch):
+    docs = frame(spark).cache()
+    expected = mix_sources(docs, block_words=64).count()
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "/no/such/python")
+    assert mix_sources(docs, block_words=64).count() == expected
